@@ -21,11 +21,12 @@ def _col(c: Column | str) -> Column:
 def keyed_uniform(key: Column | str, salt: str) -> Column:
     """Uniform double on [0, 1) that depends only on (salt, key).
 
-    The top 53 bits of the 64-bit xxHash of the salted key give an exactly
-    representable fraction.
+    The first 32 bits of md5('<salt>:<key>') divided by 2^32.  Any SQL engine
+    with md5 can reproduce the value, so labels and splits can be audited
+    outside Spark.
     """
-    h = F.xxhash64(F.lit(salt), _col(key))
-    return F.shiftrightunsigned(h, 11).cast("double") * F.lit(2.0**-53)
+    text = F.concat(F.lit(salt + ":"), _col(key).cast("string"))
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
 
 
 def weight_effect(weight: Column | str, p: LabelParams = LabelParams()) -> Column:

@@ -68,7 +68,7 @@ def top_orders(raw: DataFrame, n: int = 20) -> DataFrame:
 LATEST_COLUMNS = ("order_id", "event_id", "warehouse", "customer_zip", "weight_kg", "carrier", "event_ts", "landed_at")
 
 
-def _latest_key() -> F.Column:
+def latest_key() -> F.Column:
     # Latest event_ts wins; events without a time count only when nothing else
     # exists; ties go to the later landing, then the larger event id.
     return F.struct(
@@ -96,7 +96,7 @@ def reduce_latest(candidates: DataFrame) -> DataFrame:
     associative, so merging batches in any split gives the same state."""
     return (
         candidates.groupBy("order_id")
-        .agg(F.max(_latest_key()).alias("_m"))
+        .agg(F.max(latest_key()).alias("_m"))
         .select("order_id", *[F.col(f"_m.{c}").alias(c) for c in LATEST_COLUMNS if c != "order_id"])
         .select(*LATEST_COLUMNS)
     )

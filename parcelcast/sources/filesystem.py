@@ -31,3 +31,15 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     if fs.exists(d):
         return False
     return bool(fs.rename(s, d))
+
+
+def mkdirs(spark: SparkSession, path: str) -> None:
+    """Create a folder (and parents) if it does not exist yet."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        fs.mkdirs(p)
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
