@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from parcelcast.sources.zones import shared_root
+
 _GRID = 64  # quantile grid points per refinement pass
 _BROADCAST_TARGETS = 200_000  # largest target table sent to every task
 
@@ -74,8 +76,11 @@ def exact_quantiles(
         .dropDuplicates([*keys_j, "_r"])
         .withColumn("_below", F.lit(0).cast("long"))
         .withColumn("_inwin", F.col("_n"))
-        .persist()
     )
+    shared_root(df.sparkSession)  # makes sure a checkpoint folder is set
+    # The target table is small; checkpointing it each round keeps the plan
+    # from growing with the number of rounds.
+    targets = targets.checkpoint(eager=True)
     n_targets = targets.count()
     tid = [*keys_j, "_r"]  # a target is identified by its group and rank
 
@@ -117,10 +122,8 @@ def exact_quantiles(
             F.when(ok, F.col("_nhi")).otherwise(F.col("_hi")).alias("_hi"),
             F.when(ok, F.col("_below") + F.col("_skip")).otherwise(F.col("_below")).alias("_below"),
             F.when(ok, F.col("_in")).otherwise(F.col("_inwin")).alias("_inwin"),
-        ).persist()
-        new_targets.count()
-        targets.unpersist()
-        targets = new_targets
+        )
+        targets = new_targets.checkpoint(eager=True)
 
     side = _targets_side(targets, n_targets)
     rows = base.join(side, keys_j).where((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
