@@ -35,13 +35,20 @@ def is_iso_event_time(text: Column | str) -> Column:
     return _col(text).rlike(ISO_EVENT_TIME)
 
 
-def parse_event_time(text: Column | str) -> Column:
+def offset_suffix(text: Column | str) -> Column:
+    """The trailing 'Z' or +hh:mm / -hh:mm of the text, '' when there is none."""
+    return F.regexp_extract(_col(text), _OFFSET_SUFFIX, 1)
+
+
+def parse_event_time(text: Column | str, zone: Column | None = None) -> Column:
     """ISO-8601 text to TIMESTAMP; NULL for any other text or impossible date.
 
-    A missing offset means UTC; 'Z' and +hh:mm offsets are applied.
+    A missing offset means UTC; 'Z' and +hh:mm offsets are applied.  `zone`
+    may carry offset_suffix(text) already computed as a column, so a job
+    that stages it evaluates the regular expression once per row.
     """
     t = _col(text)
-    zone = F.regexp_extract(t, _OFFSET_SUFFIX, 1)
+    zone = offset_suffix(t) if zone is None else zone
     body = F.left(t, F.length(t) - F.length(zone))
     full = (
         F.when(F.length(body) == 10, F.concat(body, F.lit("T00:00:00")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parcelcast.config import ServingFeatureParams, TrainingFeatureParams
 from parcelcast.functions import features as tf
 from parcelcast.functions import serving as sv
-from parcelcast.functions.timeparse import calendar_parts, parse_event_time, wall_clock_parts
+from parcelcast.functions.timeparse import calendar_parts, offset_suffix, parse_event_time, wall_clock_parts
 from parcelcast.functions.validation import parse_weight_text
 
 TRAINING_FEATURE_COLUMNS = (
@@ -27,10 +27,13 @@ TRAINING_FEATURE_COLUMNS = (
 
 def training_feature_columns(
     weight="weight_kg", zip_text="customer_zip", warehouse="warehouse", carrier="carrier", event_time="event_time",
-    p: TrainingFeatureParams = TrainingFeatureParams(),
+    p: TrainingFeatureParams = TrainingFeatureParams(), ts=None,
 ) -> dict:
-    """The ten training feature expressions, in analytics-zone order."""
-    ts = parse_event_time(event_time)
+    """The ten training feature expressions, in analytics-zone order.
+
+    `ts` may name an already computed event_ts column.
+    """
+    ts = parse_event_time(event_time) if ts is None else ts
     cal = calendar_parts(ts)
     return {
         "event_ts": ts,
@@ -49,10 +52,15 @@ def training_feature_columns(
 def build_training_features(events: DataFrame, p: TrainingFeatureParams = TrainingFeatureParams()) -> DataFrame:
     """Analytics zone: processed events plus the training feature set.
 
-    One narrow projection; never fails on an unparsable time or ZIP.
+    Narrow projections only; never fails on an unparsable time or ZIP.  The
+    offset suffix and then event_ts are computed as their own columns, so the
+    regular expressions run once per row; Catalyst keeps these projections
+    apart because inlining them would repeat non-trivial work.
     """
-    cols = training_feature_columns(p=p)
-    return events.select("*", *[c.alias(n) for n, c in cols.items()])
+    staged = events.withColumn("_tz", offset_suffix("event_time"))
+    staged = staged.withColumn("_ts", parse_event_time("event_time", F.col("_tz")))
+    cols = training_feature_columns(p=p, ts=F.col("_ts"))
+    return staged.select(*events.columns, *[c.alias(n) for n, c in cols.items()])
 
 
 SERVING_FEATURE_COLUMNS = (
@@ -88,8 +96,17 @@ def serving_feature_columns(
     }
 
 
-def request_training_features(requests: DataFrame, p: TrainingFeatureParams = TrainingFeatureParams()) -> dict:
-    """Training feature expressions for request rows (weight typed as text), no filling."""
-    cols = training_feature_columns(weight=parse_weight_text(F.col("weight_kg")), p=p)
-    cols["weight_kg"] = parse_weight_text(F.col("weight_kg"))
-    return cols
+def build_serving_feature_frame(requests: DataFrame, p: ServingFeatureParams = ServingFeatureParams()) -> DataFrame:
+    """Request rows plus the serving feature set (weight read from its text)."""
+    cols = serving_feature_columns(p=p)
+    return requests.select("*", *[c.alias(f"serving_{n}") if n == "weight_kg" else c.alias(n) for n, c in cols.items()])
+
+
+def build_features(events: DataFrame, feature_set: str = "training") -> DataFrame:
+    """Add the named feature set: 'training' (analytics zone definitions) or
+    'serving' (the request path's definitions)."""
+    if feature_set == "training":
+        return build_training_features(events)
+    if feature_set == "serving":
+        return build_serving_feature_frame(events)
+    raise ValueError("feature_set must be 'training' or 'serving'")

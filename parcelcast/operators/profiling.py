@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from parcelcast.functions.timeparse import utc_text
-from parcelcast.operators.quantiles import exact_quantiles
+from parcelcast.operators.quantiles import exact_quantiles, materialize
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 _FLOATING = (T.FloatType, T.DoubleType)
@@ -69,35 +69,38 @@ def null_counts(df: DataFrame) -> DataFrame:
     return df.agg(F.array(*entries).alias("_c")).select(F.inline("_c"))
 
 
-def _numeric_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """count, mean, std, min, p25, p50, p75, max per column; NaN as NULL."""
+def _numeric_summary(df: DataFrame, cols: Sequence[str], materialize_input: bool = True) -> DataFrame:
+    """count, mean, std, min, p25, p50, p75, max per column; NaN as NULL.
+
+    The numeric columns are written once; one aggregation over their
+    unpivoted values gives every statistic, and the quantile step reads the
+    written table instead of recomputing the input.
+    """
+    schema = "column string, count bigint, mean double, std double, min double, p25 double, p50 double, p75 double, max double"
     if not cols:
-        schema = "column string, count bigint, mean double, std double, min double, p25 double, p50 double, p75 double, max double"
         return df.sparkSession.createDataFrame([], schema)
     cleaned = df.select(*[_clean_number(df, c).alias(c) for c in cols])
-    wide = cleaned.agg(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("column"),
-                    F.count(c).alias("count"),
-                    F.avg(c).alias("mean"),
-                    F.stddev_samp(c).alias("std"),
-                    F.min(c).alias("min"),
-                    F.max(c).alias("max"),
-                )
-                for c in cols
-            ]
-        ).alias("_s")
-    ).select(F.inline("_s"))
+    if materialize_input:
+        cleaned = materialize(cleaned, "numeric_columns")
     long = cleaned.select(
         F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("x")) for c in cols]))
     )
-    qs = exact_quantiles(long, "x", QUARTILES, keys=["column"], names=["p25", "p50", "p75"]).drop("n")
-    return wide.join(qs, "column", "left").select(
-        "column", "count", "mean",
-        F.when(F.col("count") >= 2, F.col("std")).alias("std"),
-        "min", "p25", "p50", "p75", "max",
+    qs = exact_quantiles(
+        long, "x", QUARTILES, keys=["column"], names=["p25", "p50", "p75"],
+        aggregates={"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max},
+        materialize_input=False,
+    )
+    names = _name_frame(df, cols)
+    return (
+        names.join(qs, "column", "left")
+        .orderBy("_ord")
+        .select(
+            "column",
+            F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("count"),
+            "mean",
+            F.when(F.col("n") >= 2, F.col("std")).alias("std"),
+            "min", "p25", "p50", "p75", "max",
+        )
     )
 
 
@@ -122,7 +125,9 @@ def describe_all(df: DataFrame) -> DataFrame:
     everything else."""
     numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, _NUMERIC)]
     other = [f.name for f in df.schema.fields if f.name not in numeric]
-    num = _numeric_summary(df, numeric).select(
+    # Both halves read the table written once here, not the plan behind it.
+    df = materialize(df, "profiled_table")
+    num = _numeric_summary(df, numeric, materialize_input=False).select(
         "column", "count", F.lit(None).cast("bigint").alias("unique"), F.lit(None).cast("string").alias("top"),
         F.lit(None).cast("bigint").alias("freq"), "mean", "std", "min", "p25", "p50", "p75", "max",
     )

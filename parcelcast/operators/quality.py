@@ -119,12 +119,16 @@ def event_lateness_profile(raw: DataFrame) -> DataFrame:
         utc_date("landed_at").alias("landed_date"),
         ((F.unix_micros("landed_at") - F.unix_micros(ts)) / F.lit(1e6)).alias("delay"),
     ).where(F.col("delay").isNotNull())
-    counts = timed.groupBy("landed_date").agg(
-        F.count(F.lit(1)).alias("n_events"),
-        F.count_if(F.col("delay") > 3600).alias("n_late_1h"),
-        F.count_if(F.col("delay") > 86400).alias("n_late_1d"),
-        F.count_if(F.col("delay") < 0).alias("n_early"),
-        F.max("delay").alias("max_delay_s"),
+    qs = exact_quantiles(
+        timed, "delay", [0.5, 0.99], keys=["landed_date"], names=["p50_delay_s", "p99_delay_s"],
+        aggregates={
+            "n_late_1h": lambda d: F.count_if(d > 3600),
+            "n_late_1d": lambda d: F.count_if(d > 86400),
+            "n_early": lambda d: F.count_if(d < 0),
+            "max_delay_s": F.max,
+        },
+    )
+    return qs.select(
+        "landed_date", F.col("n").alias("n_events"), "n_late_1h", "n_late_1d", "n_early",
+        "max_delay_s", "p50_delay_s", "p99_delay_s",
     )
-    qs = exact_quantiles(timed, "delay", [0.5, 0.99], keys=["landed_date"], names=["p50_delay_s", "p99_delay_s"])
-    return counts.join(qs.drop("n"), "landed_date", "left")

@@ -20,13 +20,14 @@ neighbouring order statistics, as pandas and numpy do.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import os
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from parcelcast.sources.zones import shared_root
+from parcelcast.sources.zones import new_run_dir, shared_root
 
 _GRID = 64  # quantile grid points per refinement pass
 _BROADCAST_TARGETS = 200_000  # largest target table sent to every task
@@ -38,6 +39,14 @@ def _targets_side(targets: DataFrame, n_targets: int) -> DataFrame:
     return F.broadcast(targets) if n_targets <= _BROADCAST_TARGETS else targets
 
 
+def materialize(df: DataFrame, label: str = "table") -> DataFrame:
+    """Write a table to a fresh folder under the shared checkpoint folder and
+    read it back: later passes scan Parquet instead of recomputing `df`."""
+    path = os.path.join(new_run_dir(df.sparkSession, "materialized"), label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str | Column,
@@ -47,13 +56,20 @@ def exact_quantiles(
     max_window: int = 1_000_000,
     accuracy: int = 10_000,
     max_rounds: int = 6,
+    aggregates: dict[str, Callable[[Column], Column]] | None = None,
+    materialize_input: bool = True,
 ) -> DataFrame:
-    """Per group of `keys`: n (non-NULL, non-NaN values) and one column per prob.
+    """Per group of `keys`: n (non-NULL, non-NaN values), any extra
+    `aggregates` of those values (name -> function of the value column), and
+    one column per prob.
 
-    Groups without any value are absent from the result.
+    The values are written once (unless materialize_input is False, for an
+    input that is already a plain scan), so the passes below do not
+    recompute the input's plan.  Groups without any value are absent.
     """
     names = list(names or [f"p{int(round(q * 100)):02d}" for q in probs])
     keys = list(keys)
+    aggregates = aggregates or {}
     x = (F.col(value) if isinstance(value, str) else value).cast("double")
     base = df.select(*[F.col(k) for k in keys], x.alias("_x")).where(F.col("_x").isNotNull() & ~F.isnan("_x"))
     if not keys:
@@ -61,10 +77,16 @@ def exact_quantiles(
         keys_j = ["_g"]
     else:
         keys_j = keys
+    if materialize_input:
+        base = materialize(base, "quantile_values")
 
     stats = base.groupBy(*keys_j).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_x").alias("_lo"), F.max("_x").alias("_hi")
+        F.count(F.lit(1)).alias("_n"), F.min("_x").alias("_lo"), F.max("_x").alias("_hi"),
+        *[fn(F.col("_x")).alias(name) for name, fn in aggregates.items()],
     )
+    shared_root(df.sparkSession)  # makes sure a checkpoint folder is set
+    # One row per group: small, and reused by every step below.
+    stats = stats.checkpoint(eager=True)
     # One target per (group, needed order statistic).
     q_arr = F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(q)).alias("q")) for i, q in enumerate(probs)])
     targets = (
@@ -77,7 +99,6 @@ def exact_quantiles(
         .withColumn("_below", F.lit(0).cast("long"))
         .withColumn("_inwin", F.col("_n"))
     )
-    shared_root(df.sparkSession)  # makes sure a checkpoint folder is set
     # The target table is small; checkpointing it each round keeps the plan
     # from growing with the number of rounds.
     targets = targets.checkpoint(eager=True)
@@ -125,14 +146,16 @@ def exact_quantiles(
         )
         targets = new_targets.checkpoint(eager=True)
 
-    side = _targets_side(targets, n_targets)
-    rows = base.join(side, keys_j).where((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
-    w = Window.partitionBy(*tid).orderBy("_x")
-    picked = (
-        rows.withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == F.col("_r") - F.col("_below") + 1)
-        .select(*keys_j, "_r", F.col("_x").alias("_v"))
+    # Rank each distinct window's rows once (targets of a group usually share
+    # a window), then pick the targets' ranks with an equi-join.
+    win = [*keys_j, "_lo", "_hi"]
+    windows = targets.select(*win).distinct()
+    rows = base.join(_targets_side(windows, n_targets), keys_j).where(
+        (F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))
     )
+    ranked = rows.withColumn("_rn", F.row_number().over(Window.partitionBy(*win).orderBy("_x")))
+    wanted = targets.select(*win, "_r", (F.col("_r") - F.col("_below") + 1).alias("_rn"))
+    picked = ranked.join(_targets_side(wanted, n_targets), [*win, "_rn"]).select(*keys_j, "_r", F.col("_x").alias("_v"))
     # Interpolate each quantile between its two neighbouring order statistics.
     per_q = stats.select(*keys_j, "_n", F.explode(q_arr).alias("_qs")).select(
         *keys_j, "_n", "_qs.qi", (F.col("_qs.q") * (F.col("_n") - 1)).alias("_pos")
@@ -151,10 +174,12 @@ def exact_quantiles(
             ),
         )
     )
-    out = joined.groupBy(*keys_j, "_n").agg(
+    quant = joined.groupBy(*keys_j).agg(
         *[F.max(F.when(F.col("qi") == i, F.col("_val"))).alias(nm) for i, nm in enumerate(names)]
     )
-    out = out.withColumnRenamed("_n", "n")
+    out = stats.join(quant, keys_j).select(
+        *keys_j, F.col("_n").alias("n"), *aggregates, *names
+    )
     if not keys:
         out = out.drop("_g")
     return out

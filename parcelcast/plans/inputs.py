@@ -12,7 +12,19 @@ from parcelcast.sources.tables import read_table
 
 
 def _typed(df: DataFrame, schema) -> DataFrame:
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spread(df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the scan yields fewer splits than it
+    has task slots (a small table stored as one file and row group).
+
+    A large table already scans as many splits, and is left untouched.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,10 +26,14 @@ from parcelcast.config import LabelParams, ModelParams, SplitParams, TrainingFea
 from parcelcast.operators import training as tr
 from parcelcast.plans.inputs import labeled_events
 from parcelcast.sources import filesystem as fs
+from parcelcast.sources.models import load_model, save_model, write_metrics
 from parcelcast.sources.zones import shared_root
 
 log = logging.getLogger(__name__)
 
+# Layout version of a stored run; a new layout never reuses older runs.
+STORE_FORMAT = 2
+
 # Fitted candidates of runs trained in this process, by store folder.
 _FITTED: dict[str, dict[str, PipelineModel]] = {}
 
@@ -42,6 +46,12 @@ class TrainingRun:
     def model_path(self) -> str:
         return os.path.join(self.path, "selected_model")
 
+    def candidate_path(self, name: str) -> str:
+        return os.path.join(self.path, "candidates", name)
+
+    def load_candidate(self, name: str, spark: SparkSession | None = None) -> PipelineModel:
+        return load_model(self.candidate_path(name), spark)
+
     @property
     def leaderboard_path(self) -> str:
         return os.path.join(self.path, "leaderboard")
@@ -59,10 +69,7 @@ class TrainingRun:
         return os.path.join(self.path, "input_report")
 
     def load_model(self, spark: SparkSession | None = None) -> PipelineModel:
-        reader = PipelineModel.read()
-        if spark is not None:
-            reader = reader.session(spark)
-        return reader.load(self.model_path)
+        return load_model(self.model_path, spark)
 
     def leaderboard(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.leaderboard_path)
@@ -77,7 +84,7 @@ class TrainingRun:
 def store_folder(spark: SparkSession, data_dir: str, params: ModelParams) -> str:
     """Store location of the model trained on `data_dir` with these settings."""
     ident = "|".join(
-        [os.path.abspath(data_dir), repr(params), repr(SplitParams()), repr(LabelParams()), repr(TrainingFeatureParams())]
+        [str(STORE_FORMAT), os.path.abspath(data_dir), repr(params), repr(SplitParams()), repr(LabelParams()), repr(TrainingFeatureParams())]
     )
     key = hashlib.sha256(ident.encode()).hexdigest()[:20]
     return os.path.join(shared_root(spark), "parcelcast-models", key)
@@ -112,9 +119,11 @@ def train_and_select(spark: SparkSession, labeled: DataFrame, out_dir: str, para
     finally:
         train.unpersist()
     selected = next(row.model for row in rows if row.selected)
-    models[selected].write().save(run.model_path)
+    save_model(models[selected], run.model_path)
+    for name, model in models.items():
+        save_model(model, run.candidate_path(name))
     board_df = spark.createDataFrame(rows, board.schema)
-    tr.metrics_document(board_df).coalesce(1).write.json(run.metrics_path)
+    write_metrics(board_df, run.metrics_path)
     board_df.coalesce(1).write.parquet(run.leaderboard_path)
     _FITTED[out_dir] = models
     return run

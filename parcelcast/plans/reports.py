@@ -140,16 +140,14 @@ def weight_profile_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight count, missing, mean, quartiles and extremes per carrier."""
     processed = processed_events(spark, data_dir)
     w = F.when(~F.isnan("weight_kg"), F.col("weight_kg"))
-    stats = processed.groupBy("carrier").agg(
-        F.count(w).alias("n"),
-        F.count_if(w.isNull()).alias("n_missing"),
-        F.avg(w).alias("mean"),
-        F.min(w).alias("min"),
-        F.max(w).alias("max"),
+    rows = processed.groupBy("carrier").agg(F.count_if(w.isNull()).alias("n_missing"))
+    qs = exact_quantiles(
+        processed, "weight_kg", [0.25, 0.5, 0.75], keys=["carrier"], names=["p25", "p50", "p75"],
+        aggregates={"mean": F.avg, "min": F.min, "max": F.max},
     )
-    qs = exact_quantiles(processed, "weight_kg", [0.25, 0.5, 0.75], keys=["carrier"], names=["p25", "p50", "p75"])
-    return stats.join(qs.drop("n"), "carrier", "left").select(
-        "carrier", "n", "n_missing", "mean", "min", "p25", "p50", "p75", "max"
+    return rows.join(qs, "carrier", "left").select(
+        "carrier", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "n_missing",
+        "mean", "min", "p25", "p50", "p75", "max",
     )
 
 
