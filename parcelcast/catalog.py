@@ -59,6 +59,7 @@ JOBS: dict[str, Job] = {
     "build_serving_features": requests.build_serving_features,
     "feature_set_disagreement": requests.feature_set_disagreement,
     "reject_reason_counts": requests.reject_reason_counts,
+    "training_serving_skew_by_segment": requests.training_serving_skew_by_segment,
     "score_shipments": requests.score_shipments,
     "score_shipments_serving": requests.score_shipments_serving,
     "feature_set_prediction_gap": requests.feature_set_prediction_gap,
@@ -73,6 +74,7 @@ JOBS: dict[str, Job] = {
     "fit_forest_model": model_jobs.fit_forest_model,
     "holdout_error_by_segment": model_jobs.holdout_error_by_segment,
     "model_roundtrip": model_jobs.model_roundtrip,
+    "model_drift_by_week": model_jobs.model_drift_by_week,
     # streams
     "land_event_stream": streams.land_event_stream,
     "refresh_zones_incremental": streams.refresh_zones_incremental,

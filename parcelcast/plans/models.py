@@ -32,7 +32,7 @@ from parcelcast.sources.zones import shared_root
 log = logging.getLogger(__name__)
 
 # Layout version of a stored run; a new layout never reuses older runs.
-STORE_FORMAT = 2
+STORE_FORMAT = 3
 
 # Fitted candidates of runs trained in this process, by store folder.
 _FITTED: dict[str, dict[str, PipelineModel]] = {}
@@ -94,12 +94,13 @@ def train_and_select(spark: SparkSession, labeled: DataFrame, out_dir: str, para
     """Fit every candidate on the training split, compare them on the holdout
     and save the selected model (fitted on training rows only)."""
     run = TrainingRun(out_dir)
+    shared_root(spark)  # tree training checkpoints its node cache there
     report = tr.input_drop_report(labeled)
     report.write.parquet(run.report_path)
     r = spark.read.parquet(run.report_path).first()
     log.info("model inputs: %d rows, %d kept, %d dropped for missing values", r.n_input, r.n_kept, r.n_dropped)
 
-    matrix = tr.model_input_matrix(labeled, keep=("event_id", "carrier", "weight_bucket"))
+    matrix = tr.model_input_matrix(labeled, keep=("event_id", "carrier", "weight_bucket", "event_date"))
     # Writing the split cuts the lineage back to the raw zone and gives every
     # later job (and a restarted one) exactly the same rows.
     tr.holdout_split(matrix).withColumn("row_id", F.monotonically_increasing_id()).write.parquet(run.split_path)

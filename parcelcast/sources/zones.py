@@ -22,8 +22,10 @@ ZONES = ("raw", "processed", "analytics", "model")
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 
-    When the session has none (a local run or a test), a fresh folder is
-    created and registered as the checkpoint folder of this session.
+    A cluster must name one: outputs written there are read back by other
+    tasks and jobs.  Only a local-mode session without the setting (a laptop
+    run or a test) gets a fresh temporary folder, registered as its
+    checkpoint folder.
     """
     conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -31,6 +33,8 @@ def shared_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage (HDFS, S3, ...)")
     local = tempfile.mkdtemp(prefix="parcelcast-")
     log.warning("spark.checkpoint.dir is unset; using %s for this session", local)
     spark.sparkContext.setCheckpointDir(local)

@@ -14,6 +14,8 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
+        # Tree training keeps per-task histograms of up to 256 MB.
+        .config("spark.driver.memory", "6g")
     )
     session = builder.getOrCreate()
     # Tests use their own checkpoint folder only where the session has none.

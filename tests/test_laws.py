@@ -70,3 +70,20 @@ def test_shares_sum_to_one(spark, sf_small):
     assert mix.where(F.abs(F.col("s") - 1) > 1e-9).count() == 0
     days = JOBS["reject_reason_counts"](spark, sf_small).groupBy("received_date").agg(F.sum("share").alias("s"))
     assert days.where(F.abs(F.col("s") - 1) > 1e-9).count() == 0
+
+
+def test_drift_and_segment_errors_add_up(spark, sf_small):
+    board = JOBS["train_and_select_model"](spark, sf_small)
+    best = board.where("selected").first()
+    for name, key in (("model_drift_by_week", "week_start"), ("holdout_error_by_segment", "carrier")):
+        seg = JOBS[name](spark, sf_small)
+        agg = seg.agg(F.sum("n_test").alias("n"), (F.sum(F.col("mae") * F.col("n_test")) / F.sum("n_test")).alias("mae")).first()
+        assert agg.n == best.n_test, name
+        assert abs(agg.mae - best.mae) <= 1e-9 * max(1.0, best.mae), name
+
+
+def test_skew_segments_add_up_to_disagreement(spark, sf_small):
+    skew = JOBS["training_serving_skew_by_segment"](spark, sf_small)
+    dis = {r.feature: r for r in JOBS["feature_set_disagreement"](spark, sf_small).collect()}
+    tot = skew.agg(F.sum("n_rows").alias("n"), F.sum("n_distance_differ").alias("d")).first()
+    assert tot.n == dis["distance_proxy"].n_rows and tot.d == dis["distance_proxy"].n_differ
