@@ -13,6 +13,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from parcelcast.config import MODEL_FEATURES, TARGET, ModelParams, SplitParams
 from parcelcast.functions.labels import keyed_uniform
@@ -172,12 +173,9 @@ def compare_models(models: dict, train_count: int, test: DataFrame) -> DataFrame
 
 def select_best(leaderboard: DataFrame) -> DataFrame:
     """Adds selected: true for the lowest MAE, ties to the lower position."""
-    best = leaderboard.agg(F.min(F.struct("mae", "position")).alias("_best"))
-    return (
-        leaderboard.crossJoin(F.broadcast(best))
-        .withColumn("selected", (F.col("position") == F.col("_best.position")))
-        .drop("_best")
-    )
+    # The window runs over the leaderboard: one row per candidate.
+    order = Window.orderBy(F.col("mae").asc_nulls_last(), F.col("position").asc())
+    return leaderboard.withColumn("selected", F.row_number().over(order) == 1)
 
 
 def metrics_document(leaderboard: DataFrame) -> DataFrame:
