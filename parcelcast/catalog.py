@@ -68,6 +68,7 @@ JOBS: dict[str, Job] = {
     "model_input_matrix": model_jobs.model_input_matrix,
     "holdout_split": model_jobs.holdout_split,
     "train_and_select_model": model_jobs.train_and_select_model,
+    "model_accuracy_in_range": model_jobs.model_accuracy_in_range,
     "metrics_json_export": model_jobs.metrics_json_export,
     "fit_linear_model": model_jobs.fit_linear_model,
     "fit_tree_model": model_jobs.fit_tree_model,

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelcast.config import EVENT_FIELDS, CleaningDefaults
-from parcelcast.functions.features import distance_proxy
+from parcelcast.config import EVENT_FIELDS, KNOWN_CARRIERS, KNOWN_WAREHOUSES, CleaningDefaults
+from parcelcast.functions.features import distance_proxy, zip_number
+from parcelcast.functions.text import strip_ws
 from parcelcast.functions.timeparse import parse_event_time
 
 
@@ -51,6 +52,21 @@ def complete_events(raw: DataFrame) -> DataFrame:
     return raw.where(cond)
 
 
+def in_range_events(raw: DataFrame) -> DataFrame:
+    """Complete events whose values also lie in the sender's documented
+    ranges: a known warehouse and carrier, a five-digit ZIP in 90000..99999
+    and a weight in [0.5, 10] kg.  Model accuracy is comparable across data
+    sets on this domain, since out-of-range ZIPs stretch the label range."""
+    z = zip_number("customer_zip")
+    return complete_events(raw).where(
+        F.col("warehouse").isin(*KNOWN_WAREHOUSES)
+        & F.col("carrier").isin(*KNOWN_CARRIERS)
+        & strip_ws(F.col("customer_zip")).rlike(r"^[0-9]{5}$")
+        & z.between(90000, 99999)
+        & F.col("weight_kg").between(0.5, 10.0)
+    )
+
+
 def dedupe_events(raw: DataFrame, key: str = "event_id") -> DataFrame:
     """One row per event id from an at-least-once feed.
 

@@ -24,7 +24,10 @@ from pyspark.sql import functions as F
 
 from parcelcast.config import LabelParams, ModelParams, SplitParams, TrainingFeatureParams
 from parcelcast.operators import training as tr
-from parcelcast.plans.inputs import labeled_events
+from parcelcast.operators.cleaning import clean_events, in_range_events
+from parcelcast.operators.features import build_training_features
+from parcelcast.operators.labels import build_labeled_dataset
+from parcelcast.plans.inputs import labeled_events, raw_events
 from parcelcast.sources import filesystem as fs
 from parcelcast.sources.models import load_model, save_model, write_metrics
 from parcelcast.sources.zones import shared_root
@@ -81,10 +84,24 @@ class TrainingRun:
         return _FITTED.get(self.path)
 
 
-def store_folder(spark: SparkSession, data_dir: str, params: ModelParams) -> str:
+DOMAINS = ("all", "in_range")
+
+
+def domain_rows(spark: SparkSession, data_dir: str, domain: str = "all") -> DataFrame:
+    """Labelled rows of a training domain: every raw event ('all'), or only
+    complete events whose values lie in the sender's documented ranges
+    ('in_range')."""
+    if domain == "all":
+        return labeled_events(spark, data_dir)
+    if domain == "in_range":
+        return build_labeled_dataset(build_training_features(clean_events(in_range_events(raw_events(spark, data_dir)))))
+    raise ValueError(f"domain must be one of {DOMAINS}")
+
+
+def store_folder(spark: SparkSession, data_dir: str, params: ModelParams, domain: str = "all") -> str:
     """Store location of the model trained on `data_dir` with these settings."""
     ident = "|".join(
-        [str(STORE_FORMAT), os.path.abspath(data_dir), repr(params), repr(SplitParams()), repr(LabelParams()), repr(TrainingFeatureParams())]
+        [str(STORE_FORMAT), domain, os.path.abspath(data_dir), repr(params), repr(SplitParams()), repr(LabelParams()), repr(TrainingFeatureParams())]
     )
     key = hashlib.sha256(ident.encode()).hexdigest()[:20]
     return os.path.join(shared_root(spark), "parcelcast-models", key)
@@ -130,14 +147,16 @@ def train_and_select(spark: SparkSession, labeled: DataFrame, out_dir: str, para
     return run
 
 
-def selected_model_run(spark: SparkSession, data_dir: str, params: ModelParams = ModelParams()) -> TrainingRun:
+def selected_model_run(
+    spark: SparkSession, data_dir: str, params: ModelParams = ModelParams(), domain: str = "all"
+) -> TrainingRun:
     """The completed training run for this input, training it when absent."""
-    folder = store_folder(spark, data_dir, params)
+    folder = store_folder(spark, data_dir, params, domain)
     final = os.path.join(folder, "current")
     if fs.exists(spark, os.path.join(final, "leaderboard", "_SUCCESS")):
         return TrainingRun(final)
     attempt = os.path.join(folder, "attempts", uuid.uuid4().hex)
-    run = train_and_select(spark, labeled_events(spark, data_dir), attempt, params)
+    run = train_and_select(spark, domain_rows(spark, data_dir, domain), attempt, params)
     if fs.rename(spark, attempt, final):
         _FITTED[final] = _FITTED.pop(attempt)
         return TrainingRun(final)

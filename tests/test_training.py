@@ -68,3 +68,14 @@ def test_compare_and_round_trip(spark, sf_small, scratch):
     a = tr.predict(models["decision_tree"], test, "a")
     both = tr.predict(loaded, a, "b")
     assert both.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
+
+
+def test_in_range_accuracy_is_near_the_noise_floor(spark, sf_small):
+    from parcelcast.catalog import JOBS
+
+    board = {r.model: r for r in JOBS["model_accuracy_in_range"](spark, sf_small).collect()}
+    lin, tree, forest = board["linear_regression"], board["decision_tree"], board["random_forest"]
+    # The label's noise is uniform on [0, 0.7): a perfect model has MAE 0.175.
+    assert 0.15 < lin.mae < 0.4 and lin.selected
+    assert forest.mae < tree.mae < 60
+    assert lin.n_train == tree.n_train == forest.n_train
