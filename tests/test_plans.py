@@ -31,3 +31,15 @@ def test_filter_pushes_to_scan(spark, sf_small):
     df = labeled_events(spark, sf_small).where("weight_kg > 5 AND event_id > 0")
     plan = _plan(df)
     assert "GreaterThan(weight_kg,5.0)" in plan and "GreaterThan(event_id,0)" in plan
+
+
+def test_scoring_plan_is_narrow(spark, sf_small):
+    from parcelcast.operators.scoring import score_requests
+    from parcelcast.operators.training import fit_linear, holdout_split, model_input_matrix
+
+    train = holdout_split(model_input_matrix(labeled_events(spark, sf_small))).where("split = 'train'")
+    model = fit_linear(train)
+    requests = spark.read.parquet(f"{sf_small}/score_requests.parquet")
+    plan = _plan(score_requests(requests, model))
+    assert "Exchange" not in plan
+    assert "EvalPython" not in plan and "PythonUDF" not in plan

@@ -79,3 +79,14 @@ def test_in_range_accuracy_is_near_the_noise_floor(spark, sf_small):
     assert 0.15 < lin.mae < 0.4 and lin.selected
     assert forest.mae < tree.mae < 60
     assert lin.n_train == tree.n_train == forest.n_train
+
+
+def test_metrics_agree_with_regression_evaluator(spark):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    rows = [(float(i), float(i) + ((i * 7919) % 13 - 6) / 10.0) for i in range(500)]
+    df = spark.createDataFrame(rows, "y double, p double")
+    ours = tr.regression_metrics(df, "y", "p").first()
+    for metric in ("mae", "rmse", "r2"):
+        theirs = RegressionEvaluator(labelCol="y", predictionCol="p", metricName=metric).evaluate(df)
+        assert abs(getattr(ours, metric) - theirs) <= 1e-9 * max(1.0, abs(theirs)), metric
