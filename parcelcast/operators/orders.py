@@ -13,8 +13,10 @@ def order_event_summary(raw: DataFrame) -> DataFrame:
     """Per non-NULL order: rows, distinct events, warehouses, weight over
     distinct events and first / last event time.
 
-    Rows first collapse per (order, event) so copies are counted once; both
-    aggregations combine map-side, so the hot order is reduced per task.
+    Rows first collapse per (order, event), so copies count once; copies of
+    an event are identical, so its warehouse and weight ride along.  Both
+    aggregations combine map-side, so the hot order is reduced within each
+    task before it is shuffled, and the raw zone is scanned once.
     """
     per_event = (
         raw.where(F.col("order_id").isNotNull())
@@ -23,31 +25,19 @@ def order_event_summary(raw: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.max(F.when(~F.isnan("weight_kg"), F.col("weight_kg"))).alias("w"),
+            F.max("warehouse").alias("warehouse"),
             F.min("event_ts").alias("first_ts"),
             F.max("event_ts").alias("last_ts"),
         )
     )
-    warehouses = (
-        raw.where(F.col("order_id").isNotNull() & F.col("warehouse").isNotNull())
-        .groupBy("order_id")
-        .agg(F.count_distinct("warehouse").alias("n_warehouses"))
-    )
-    summary = per_event.groupBy("order_id").agg(
+    return per_event.groupBy("order_id").agg(
         F.sum("n_rows").alias("n_rows"),
         F.count(F.lit(1)).alias("n_events"),
+        F.count_distinct("warehouse").alias("n_warehouses"),
         F.sum("w").alias("total_weight_kg"),
         F.min("first_ts").alias("first_event_ts"),
         F.max("last_ts").alias("last_event_ts"),
     )
-    return summary.join(warehouses, "order_id", "left").select(
-        "order_id",
-        "n_rows",
-        "n_events",
-        F.coalesce(F.col("n_warehouses"), F.lit(0)).cast("bigint").alias("n_warehouses"),
-        "total_weight_kg",
-        "first_event_ts",
-        "last_event_ts",
-    )
 
 
 def top_orders(raw: DataFrame, n: int = 20) -> DataFrame:

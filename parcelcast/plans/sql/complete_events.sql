@@ -23,7 +23,7 @@ timed AS (
     END AS distance_proxy
   FROM timed_p
 )
-SELECT event_id, order_id, warehouse, customer_zip, weight_kg, carrier, event_time, landed_at
+SELECT event_id, order_id, warehouse, customer_zip, weight_kg, carrier, event_time, landed_at AT TIME ZONE 'UTC' AS landed_at
 FROM timed
 WHERE order_id IS NOT NULL AND warehouse IS NOT NULL AND customer_zip IS NOT NULL
   AND weight_kg IS NOT NULL AND NOT isnan(weight_kg) AND carrier IS NOT NULL
