@@ -11,15 +11,28 @@ from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    # Runtime re-planning: shuffle partitions are coalesced towards the
+    # advisory size, and skewed join partitions are split.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Scan splits of 256 MB keep the task count of a very large scan in the
+    # hundreds of thousands rather than millions.
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, app_name: str = "parcelcast", conf: dict | None = None) -> SparkSession:
+    """Session with the defaults above; `conf` overrides them.
+
+    Set spark.sql.shuffle.partitions for the data size (high on a large
+    cluster; AQE coalesces what turns out small) and spark.checkpoint.dir to
+    shared storage.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
