@@ -11,12 +11,10 @@ from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
-    # Runtime re-planning: shuffle partitions are coalesced towards the
-    # advisory size, and skewed join partitions are split.
+    # Runtime re-planning: small shuffle partitions are coalesced (keeping
+    # the cluster busy), and skewed join partitions are split.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Scan splits of 256 MB keep the task count of a very large scan in the
     # hundreds of thousands rather than millions.
