@@ -13,9 +13,12 @@ a value window that is known to contain it:
 3. the rows of each final window are sorted in their own task and the
    exact rank is picked.
 
-Step 2 never runs when every group is at most `max_window` rows.  The
-result at position q*(n-1) (0-based) interpolates linearly between the two
-neighbouring order statistics, as pandas and numpy do.
+Step 2 never runs when every group is at most `max_window` rows.  When it
+does, each value inside a target's window is joined to that target, so a
+pass reads a group's values up to twice per requested probability (the two
+order statistics around each position); the windows shrink about thirtyfold
+per pass.  The result at position q*(n-1) (0-based) interpolates linearly
+between the two neighbouring order statistics, as pandas and numpy do.
 """
 
 from __future__ import annotations

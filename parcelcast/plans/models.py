@@ -147,18 +147,27 @@ def train_and_select(spark: SparkSession, labeled: DataFrame, out_dir: str, para
     return run
 
 
-def selected_model_run(
+def train_into_store(
     spark: SparkSession, data_dir: str, params: ModelParams = ModelParams(), domain: str = "all"
 ) -> TrainingRun:
-    """The completed training run for this input, training it when absent."""
+    """Train a new run for this input now, and publish it as the stored run
+    when none is published yet (a published run is never replaced)."""
     folder = store_folder(spark, data_dir, params, domain)
     final = os.path.join(folder, "current")
-    if fs.exists(spark, os.path.join(final, "leaderboard", "_SUCCESS")):
-        return TrainingRun(final)
     attempt = os.path.join(folder, "attempts", uuid.uuid4().hex)
     run = train_and_select(spark, domain_rows(spark, data_dir, domain), attempt, params)
     if fs.rename(spark, attempt, final):
         _FITTED[final] = _FITTED.pop(attempt)
         return TrainingRun(final)
-    # Another job completed the same run first; use either, they are equal in content.
+    # Another run was published first; this one stays readable in its own folder.
     return run
+
+
+def selected_model_run(
+    spark: SparkSession, data_dir: str, params: ModelParams = ModelParams(), domain: str = "all"
+) -> TrainingRun:
+    """The published training run for this input, training it when absent."""
+    final = os.path.join(store_folder(spark, data_dir, params, domain), "current")
+    if fs.exists(spark, os.path.join(final, "leaderboard", "_SUCCESS")):
+        return TrainingRun(final)
+    return train_into_store(spark, data_dir, params, domain)
