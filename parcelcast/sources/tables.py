@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelcast.sources.schemas import EVENT_SCHEMA
@@ -31,3 +32,37 @@ def read_events_json(spark: SparkSession, uri: str, schema: T.StructType | None
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(uri)
+
+
+def split_landed_files(files: DataFrame) -> DataFrame:
+    """Whole landed files (file_name, landed_at, value) to one row per line,
+    shaped like a landed-line table: line_id (NULL; a line is identified by
+    file_name and line_no), file_name, line_no (1-based), landed_at, line.
+
+    The newline ending the last line does not start another line, and a
+    carriage return before a newline is not part of the line.
+    """
+    lines = F.split(F.col("value"), "\n")
+    exploded = files.select("file_name", "landed_at", F.posexplode(lines).alias("pos", "line"), F.size(lines).alias("n"))
+    kept = exploded.where(~((F.col("pos") == F.col("n") - 1) & (F.col("line") == "")))
+    return kept.select(
+        F.lit(None).cast("bigint").alias("line_id"),
+        "file_name",
+        (F.col("pos") + 1).cast("int").alias("line_no"),
+        "landed_at",
+        F.regexp_replace("line", "\r$", "").alias("line"),
+    )
+
+
+def read_jsonl_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of landed JSON-lines files as landed lines.
+
+    Each file is read whole, so landing files must stay of bounded size (the
+    landing rotates them); lines are numbered within their file.
+    """
+    files = spark.read.text(folder, wholetext=True)
+    return split_landed_files(files.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        "value",
+    ))
