@@ -7,6 +7,7 @@ aggregated statistics, split candidates and fitted trees reach the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -92,10 +93,37 @@ def candidate_estimators(p: ModelParams = ModelParams()) -> dict:
     }
 
 
+def _memory_mb(text: str) -> float:
+    units = {"k": 1 / 1024, "m": 1.0, "g": 1024.0, "t": 1024.0 * 1024}
+    text = text.strip().lower().rstrip("b")
+    if text and text[-1] in units:
+        return float(text[:-1]) * units[text[-1]]
+    return float(text) / (1024 * 1024)
+
+
+def tree_memory_budget_mb(spark, requested: int) -> int:
+    """Per-task histogram budget for tree growth that fits the task slots.
+
+    A quarter of the memory of one task slot (the JVM heap over the local
+    threads, or executor memory over executor cores), never above the
+    requested budget and never below 16 MB.
+    """
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        heap_mb = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() / (1024 * 1024)
+        slots = max(1, sc.defaultParallelism)
+    else:
+        conf = sc.getConf()
+        heap_mb = _memory_mb(conf.get("spark.executor.memory", "1g"))
+        slots = max(1, int(conf.get("spark.executor.cores", "1")))
+    return int(max(16, min(requested, heap_mb / slots / 4)))
+
+
 def fit_candidate(train: DataFrame, name: str, p: ModelParams = ModelParams()) -> PipelineModel:
     """Fit one candidate on training rows; returns assembler + regressor as one model."""
     asm = assembler()
-    fitted = candidate_estimators(p)[name].fit(asm.transform(train))
+    budget = tree_memory_budget_mb(train.sparkSession, p.max_memory_mb)
+    fitted = candidate_estimators(replace(p, max_memory_mb=budget))[name].fit(asm.transform(train))
     return PipelineModel(stages=[asm, fitted])
 
 
