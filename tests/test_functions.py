@@ -134,3 +134,20 @@ def test_json_line_decoding(spark):
     assert [tuple(k) for k in kinds] == [("weight_kg", "string"), ("order_id", "string"), ("x", "array")]
     dup = df.where("i = 2").select(F.size(top_level_fields(F.col("line")))).first()[0]
     assert dup == 1
+
+
+def test_schema_inference_on_lines(spark, scratch):
+    from parcelcast.sources.tables import read_events_json
+
+    # JSON lines made up for the test: a quoted weight turns the inferred
+    # weight column into text, and a cut-off line lands in _corrupt_record.
+    path = f"{scratch}/lines"
+    spark.createDataFrame(
+        [('{"order_id": "O1", "weight_kg": 1.5, "dims_cm": [1, 2]}',), ('{"order_id": "O2", "weight_kg": "2.5"}',), ('{"order_id": "O3"',)],
+        "line string",
+    ).coalesce(1).write.text(path)
+    inferred = read_events_json(spark, path, schema=None)
+    types = dict(inferred.dtypes)
+    assert types["weight_kg"] == "string" and types["dims_cm"] == "array<bigint>" and "_corrupt_record" in types
+    declared = read_events_json(spark, path).orderBy("order_id").collect()
+    assert [r.weight_kg for r in declared] == [None, 1.5, None]

@@ -87,3 +87,16 @@ def test_skew_segments_add_up_to_disagreement(spark, sf_small):
     dis = {r.feature: r for r in JOBS["feature_set_disagreement"](spark, sf_small).collect()}
     tot = skew.agg(F.sum("n_rows").alias("n"), F.sum("n_distance_differ").alias("d")).first()
     assert tot.n == dis["distance_proxy"].n_rows and tot.d == dis["distance_proxy"].n_differ
+
+
+def test_approx_distinct_orders_close_to_exact(spark, sf_medium):
+    from parcelcast.plans.inputs import analytics_events
+
+    approx = {(r.warehouse, r.event_date): r.approx_orders for r in JOBS["approx_distinct_orders"](spark, sf_medium).collect()}
+    exact = {
+        (r.warehouse, r.event_date): r.n
+        for r in analytics_events(spark, sf_medium).groupBy("warehouse", "event_date").agg(F.countDistinct("order_id").alias("n")).collect()
+    }
+    assert set(approx) == set(exact)
+    close = sum(1 for k, n in exact.items() if abs(approx[k] - n) <= 0.05 * n)
+    assert close >= 0.95 * len(exact)
