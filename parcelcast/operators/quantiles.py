@@ -7,18 +7,19 @@ a value window that is known to contain it:
 
 1. one aggregation gives n, min and max per group;
 2. while a window holds more than `max_window` rows, an approximate
-   quantile grid over the window's rows (a fixed-size sketch per target)
-   narrows it, and a counting pass verifies the narrowed window really
-   contains the rank (otherwise the wider window is kept);
-3. the rows of each final window are sorted in their own task and the
-   exact rank is picked.
-
-Step 2 never runs when every group is at most `max_window` rows.  When it
-does, each value inside a target's window is joined to that target, so a
-pass reads a group's values up to twice per requested probability (the two
-order statistics around each position); the windows shrink about thirtyfold
-per pass.  The result at position q*(n-1) (0-based) interpolates linearly
-between the two neighbouring order statistics, as pandas and numpy do.
+   quantile grid over the window's rows (one fixed-size sketch per distinct
+   window) cuts it into cells; one pass counts the values of each cell
+   exactly, with the cell's smallest and largest value, and each target
+   moves to the cell holding its rank, so windows shrink by about the grid
+   size per pass and stay exact;
+3. a window holding a single value answers its targets directly; the rows
+   of every other window are sorted in their own task and the exact rank is
+   picked.
+
+Step 2 never runs when every group is at most `max_window` rows, and no
+pass reads a value more than once per distinct window containing it.  The
+result at position q*(n-1) (0-based) interpolates linearly between the two
+neighbouring order statistics, as pandas and numpy do.
 """
 
 from __future__ import annotations
@@ -74,19 +75,22 @@ def exact_quantiles(
     keys = list(keys)
     aggregates = aggregates or {}
     x = (F.col(value) if isinstance(value, str) else value).cast("double")
-    base = df.select(*[F.col(k) for k in keys], x.alias("_x")).where(F.col("_x").isNotNull() & ~F.isnan("_x"))
-    if not keys:
-        base = base.withColumn("_g", F.lit(0))
-        keys_j = ["_g"]
-    else:
-        keys_j = keys
+    # Groups are joined on a never-NULL text form of their keys, so a group
+    # whose key is NULL joins like any other.
+    gkey = F.to_json(F.struct(*[F.col(k) for k in keys])) if keys else F.lit("")
+    base = df.select(gkey.alias("_k"), *[F.col(k) for k in keys], x.alias("_x")).where(
+        F.col("_x").isNotNull() & ~F.isnan("_x")
+    )
     if materialize_input:
         base = materialize(base, "quantile_values")
+    keys_j = ["_k"]
 
-    stats = base.groupBy(*keys_j).agg(
+    stats = base.groupBy("_k").agg(
+        *[F.first(k).alias(k) for k in keys],
         F.count(F.lit(1)).alias("_n"), F.min("_x").alias("_lo"), F.max("_x").alias("_hi"),
         *[fn(F.col("_x")).alias(name) for name, fn in aggregates.items()],
     )
+    base = base.select("_k", "_x")
     shared_root(df.sparkSession)  # makes sure a checkpoint folder is set
     # One row per group: small, and reused by every step below.
     stats = stats.checkpoint(eager=True)
@@ -108,57 +112,54 @@ def exact_quantiles(
     n_targets = targets.count()
     tid = [*keys_j, "_r"]  # a target is identified by its group and rank
 
+    win = [*keys_j, "_lo", "_hi"]
     for _ in range(max_rounds):
-        big = targets.where(F.col("_inwin") > max_window)
+        big = targets.where((F.col("_inwin") > max_window) & (F.col("_lo") < F.col("_hi")))
         if big.limit(1).count() == 0:
             break
-        side = _targets_side(big, n_targets)
-        rows = base.join(side, keys_j).where((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
-        grid = [j / _GRID for j in range(_GRID + 1)]
-        sketch = rows.groupBy(*tid).agg(F.percentile_approx("_x", grid, accuracy).alias("_b"))
-        rel = (F.col("_r") - F.col("_below")) / F.col("_inwin")
-        k = F.floor(rel * _GRID).cast("int")
-        proposal = big.join(sketch, tid).select(
-            *tid,
-            F.element_at("_b", F.greatest(k - 1, F.lit(0)) + 1).alias("_nlo"),
-            F.element_at("_b", F.least(k + 2, F.lit(_GRID)) + 1).alias("_nhi"),
-        )
-        checked = (
-            rows.join(_targets_side(proposal, n_targets), tid)
-            .groupBy(*tid)
-            .agg(
-                F.count_if(F.col("_x") < F.col("_nlo")).alias("_skip"),
-                F.count_if((F.col("_x") >= F.col("_nlo")) & (F.col("_x") <= F.col("_nhi"))).alias("_in"),
-                F.first("_nlo").alias("_nlo"),
-                F.first("_nhi").alias("_nhi"),
-            )
+        # One sketch per distinct window: targets of a group that share a
+        # window share its rows, so no value is read once per target.
+        windows = big.select(*win).distinct()
+        rows = base.join(_targets_side(windows, n_targets), keys_j).where(
+            (F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))
         )
-        upd = targets.join(checked, tid, "left")
-        ok = (
-            F.col("_in").isNotNull()
-            & (F.col("_below") + F.col("_skip") <= F.col("_r"))
-            & (F.col("_below") + F.col("_skip") + F.col("_in") > F.col("_r"))
-            & (F.col("_in") < F.col("_inwin"))
+        grid = [j / _GRID for j in range(_GRID + 1)]
+        sketch = rows.groupBy(*win).agg(F.percentile_approx("_x", grid, accuracy).alias("_b"))
+        # Exact counts per sketch cell (values with the same number of grid
+        # boundaries at or below them), with the cell's smallest and largest value.
+        cells = (
+            rows.join(_targets_side(sketch, n_targets), win)
+            .withColumn("_c", F.size(F.filter("_b", lambda v: v <= F.col("_x"))))
+            .groupBy(*win, "_c")
+            .agg(F.count(F.lit(1)).alias("_cnt"), F.min("_x").alias("_cmin"), F.max("_x").alias("_cmax"))
         )
-        new_targets = upd.select(
+        # The window runs over at most grid-size + 2 cell rows per window.
+        before = Window.partitionBy(*win).orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
+        cells = cells.withColumn("_cum", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+        local = F.col("_r") - F.col("_below")
+        moved = big.join(cells, win).where((F.col("_cum") <= local) & (local < F.col("_cum") + F.col("_cnt"))).select(
             *keys_j, "_n", "_r",
-            F.when(ok, F.col("_nlo")).otherwise(F.col("_lo")).alias("_lo"),
-            F.when(ok, F.col("_nhi")).otherwise(F.col("_hi")).alias("_hi"),
-            F.when(ok, F.col("_below") + F.col("_skip")).otherwise(F.col("_below")).alias("_below"),
-            F.when(ok, F.col("_in")).otherwise(F.col("_inwin")).alias("_inwin"),
+            F.col("_cmin").alias("_lo"),
+            F.col("_cmax").alias("_hi"),
+            (F.col("_below") + F.col("_cum")).alias("_below"),
+            F.col("_cnt").alias("_inwin"),
         )
-        targets = new_targets.checkpoint(eager=True)
-
-    # Rank each distinct window's rows once (targets of a group usually share
-    # a window), then pick the targets' ranks with an equi-join.
-    win = [*keys_j, "_lo", "_hi"]
-    windows = targets.select(*win).distinct()
+        kept = targets.join(moved.select(*tid), tid, "left_anti")
+        targets = kept.select(*moved.columns).unionByName(moved).checkpoint(eager=True)
+
+    # A window holding a single value answers its targets directly; the
+    # others rank each distinct window's rows once and pick the targets'
+    # ranks with an equi-join.
+    single = targets.where(F.col("_lo") == F.col("_hi")).select(*keys_j, "_r", F.col("_lo").alias("_v"))
+    ranged = targets.where(F.col("_lo") < F.col("_hi"))
+    windows = ranged.select(*win).distinct()
     rows = base.join(_targets_side(windows, n_targets), keys_j).where(
         (F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))
     )
     ranked = rows.withColumn("_rn", F.row_number().over(Window.partitionBy(*win).orderBy("_x")))
-    wanted = targets.select(*win, "_r", (F.col("_r") - F.col("_below") + 1).alias("_rn"))
+    wanted = ranged.select(*win, "_r", (F.col("_r") - F.col("_below") + 1).alias("_rn"))
     picked = ranked.join(_targets_side(wanted, n_targets), [*win, "_rn"]).select(*keys_j, "_r", F.col("_x").alias("_v"))
+    picked = picked.unionByName(single)
     # Interpolate each quantile between its two neighbouring order statistics.
     per_q = stats.select(*keys_j, "_n", F.explode(q_arr).alias("_qs")).select(
         *keys_j, "_n", "_qs.qi", (F.col("_qs.q") * (F.col("_n") - 1)).alias("_pos")
@@ -180,9 +181,4 @@ def exact_quantiles(
     quant = joined.groupBy(*keys_j).agg(
         *[F.max(F.when(F.col("qi") == i, F.col("_val"))).alias(nm) for i, nm in enumerate(names)]
     )
-    out = stats.join(quant, keys_j).select(
-        *keys_j, F.col("_n").alias("n"), *aggregates, *names
-    )
-    if not keys:
-        out = out.drop("_g")
-    return out
+    return stats.join(quant, keys_j).select(*keys, F.col("_n").alias("n"), *aggregates, *names)

@@ -31,3 +31,9 @@ def test_single_value_and_empty(spark):
     rows = {r.g: r for r in exact_quantiles(df, "x", [0.5], ["g"]).collect()}
     assert rows["a"].p50 == 5.0 and rows["a"].n == 1
     assert "b" not in rows
+
+
+def test_null_group_key_is_a_group(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 2.0)], "g string, x double")
+    rows = {r.g: r for r in exact_quantiles(df, "x", [0.5], ["g"], max_window=1).collect()}
+    assert rows[None].p50 == 2.0 and rows[None].n == 2 and rows["a"].p50 == 2.0
