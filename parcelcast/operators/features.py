@@ -97,9 +97,11 @@ def serving_feature_columns(
 
 
 def build_serving_feature_frame(requests: DataFrame, p: ServingFeatureParams = ServingFeatureParams()) -> DataFrame:
-    """Request rows plus the serving feature set (weight read from its text)."""
+    """Request rows with the serving feature set; weight_kg becomes the number
+    read from the client's text (NULL when it is not a finite number)."""
     cols = serving_feature_columns(p=p)
-    return requests.select("*", *[c.alias(f"serving_{n}") if n == "weight_kg" else c.alias(n) for n, c in cols.items()])
+    others = [c for c in requests.columns if c not in cols]
+    return requests.select(*others, *[c.alias(n) for n, c in cols.items()])
 
 
 def build_features(events: DataFrame, feature_set: str = "training") -> DataFrame:

@@ -97,3 +97,18 @@ def test_serving_features_and_rejects(spark):
         got = (r.weight_bucket, r.distance_proxy, r.is_heavy, r.is_east_coast, r.carrier_encoded,
                r.warehouse_encoded, r.event_hour, r.event_dayofweek)
         assert got == exp, row
+
+
+def test_build_features_dispatch(spark, raw):
+    from parcelcast.operators.features import build_features
+
+    schema = "request_id bigint, order_id string, warehouse string, customer_zip string, weight_kg string, carrier string, event_time string"
+    rows = [(i, f"E{i}", wh, z, None if w is None else str(w), c, t) for i, wh, z, w, c, t in EDGE_ROWS]
+    served = {r.request_id: r for r in build_features(spark.createDataFrame(rows, schema), "serving").collect()}
+    for row, exp in SERVING.items():
+        r = served[row]
+        assert (r.weight_bucket, r.distance_proxy, r.carrier_encoded, r.event_dayofweek) == (exp[0], exp[1], exp[4], exp[7])
+    assert served[1].weight_kg == 3.5
+    trained = build_features(clean_events(raw), "training").columns
+    assert trained[-10:] == ["event_ts", "event_date", "event_hour", "event_dayofweek", "weight_bucket",
+                             "distance_proxy", "is_heavy", "is_east_coast", "carrier_encoded", "warehouse_encoded"]
