@@ -11,20 +11,6 @@ from parcelcast.functions import serving as sv
 from parcelcast.functions.timeparse import calendar_parts, offset_suffix, parse_event_time, wall_clock_parts
 from parcelcast.functions.validation import parse_weight_text
 
-TRAINING_FEATURE_COLUMNS = (
-    "event_ts",
-    "event_date",
-    "event_hour",
-    "event_dayofweek",
-    "weight_bucket",
-    "distance_proxy",
-    "is_heavy",
-    "is_east_coast",
-    "carrier_encoded",
-    "warehouse_encoded",
-)
-
-
 def training_feature_columns(
     weight="weight_kg", zip_text="customer_zip", warehouse="warehouse", carrier="carrier", event_time="event_time",
     p: TrainingFeatureParams = TrainingFeatureParams(), ts=None,
@@ -63,19 +49,6 @@ def build_training_features(events: DataFrame, p: TrainingFeatureParams = Traini
     return staged.select(*events.columns, *[c.alias(n) for n, c in cols.items()])
 
 
-SERVING_FEATURE_COLUMNS = (
-    "weight_kg",
-    "distance_proxy",
-    "is_heavy",
-    "is_east_coast",
-    "carrier_encoded",
-    "warehouse_encoded",
-    "event_hour",
-    "event_dayofweek",
-    "weight_bucket",
-)
-
-
 def serving_feature_columns(
     weight_text="weight_kg", zip_text="customer_zip", warehouse="warehouse", carrier="carrier", event_time="event_time",
     p: ServingFeatureParams = ServingFeatureParams(),

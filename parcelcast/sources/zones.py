@@ -63,8 +63,3 @@ def read_zone(spark: SparkSession, root: str, zone: str) -> DataFrame:
     """Parquet scan of a zone on any Hadoop-compatible file system."""
     return spark.read.parquet(zone_path(root, zone))
 
-
-def write_and_reload(df: DataFrame, path: str) -> DataFrame:
-    """Write a table and read it back, cutting the lineage of what follows."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
