@@ -109,3 +109,45 @@ def test_event_time_matches_python_on_generated_text(spark):
     got = [r[0] for r in df.select(parse_event_time(F.col("t"))).collect()]
     for text, value in zip(parts, got):
         assert value == python_event_time(text), text
+
+
+def _kind(v):
+    if isinstance(v, bool):
+        return "boolean"
+    if v is None:
+        return "null"
+    if isinstance(v, (int, float)):
+        return "number"
+    if isinstance(v, str):
+        return "string"
+    return "array" if isinstance(v, list) else "object"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_line_quality_and_field_inventory_match_python(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    rows = spark.read.parquet(f"{data_dir}/event_lines.parquet").collect()
+    six = {"order_id", "warehouse", "customer_zip", "weight_kg", "carrier", "event_time"}
+    per_file, inventory, seen = {}, {}, set()
+    for r in sorted(rows, key=lambda r: (r.landed_at, r.line_id)):
+        f = per_file.setdefault(r.file_name, [0] * 7)
+        f[0] += 1
+        ok, _ = python_line(r.line)
+        if not r.line.strip(" \t\n\r\f\v"):
+            f[1] += 1
+        elif not ok:
+            f[2] += 1
+        else:
+            f[3] += 1
+            obj = json.loads(r.line.strip(" \t\n\r\f\v"))
+            f[4] += not six <= set(obj)
+            f[5] += bool(set(obj) - six)
+            f[6] += r.line in seen
+            seen.add(r.line)
+            for k, v in obj.items():
+                inventory[(k, _kind(v))] = inventory.get((k, _kind(v)), 0) + 1
+    got = {r.file_name: [r.n_lines, r.n_blank, r.n_invalid, r.n_valid, r.n_missing_field, r.n_extra_field, r.n_repeated]
+           for r in JOBS["event_line_quality_by_file"](spark, data_dir).collect()}
+    assert got == per_file
+    inv = {(r.field, r.kind): r.n_lines for r in JOBS["json_field_inventory"](spark, data_dir).collect()}
+    assert inv == inventory

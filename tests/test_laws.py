@@ -100,3 +100,23 @@ def test_approx_distinct_orders_close_to_exact(spark, sf_medium):
     assert set(approx) == set(exact)
     close = sum(1 for k, n in exact.items() if abs(approx[k] - n) <= 0.05 * n)
     assert close >= 0.95 * len(exact)
+
+
+def test_scoring_laws(spark, sf_small):
+    scored = JOBS["score_shipments"](spark, sf_small)
+    assert scored.where(F.col("reject_reason").isNull() != F.col("predicted_delivery_days").isNotNull()).count() == 0
+    serving = JOBS["score_shipments_serving"](spark, sf_small)
+    requests = spark.read.parquet(f"{sf_small}/score_requests.parquet")
+    valid = JOBS["validate_requests"](spark, sf_small).where(F.col("reject_reason").isNull()).select("request_id")
+    unmapped = requests.join(valid, "request_id").where(F.col("carrier").isin("USPS") | F.col("warehouse").isin("DALLAS"))
+    joined = unmapped.select("request_id").join(serving, "request_id")
+    assert joined.where(F.col("reject_reason") != "unknown_category").count() == 0
+    assert serving.where(F.col("reject_reason").isNull() != F.col("predicted_delivery_days").isNotNull()).count() == 0
+    gap = JOBS["feature_set_prediction_gap"](spark, sf_small)
+    assert gap.where(F.col("gap").isNull() != F.col("serving_pred").isNull()).count() == 0
+    assert gap.count() == valid.count()
+    seg = JOBS["predicted_days_by_segment"](spark, sf_small).agg(F.sum("n_scored")).first()[0]
+    assert seg == scored.where(F.col("reject_reason").isNull()).count()
+    trip = JOBS["model_roundtrip"](spark, sf_small)
+    assert trip.where(~F.col("before").eqNullSafe(F.col("after"))).count() == 0
+    assert trip.count() == JOBS["train_and_select_model"](spark, sf_small).first().n_test
