@@ -151,3 +151,38 @@ def test_line_quality_and_field_inventory_match_python(spark, data_root, folder)
     assert got == per_file
     inv = {(r.field, r.kind): r.n_lines for r in JOBS["json_field_inventory"](spark, data_dir).collect()}
     assert inv == inventory
+
+
+def test_zip_rules_match_python_on_generated_text(spark):
+    from parcelcast.functions.features import distance_proxy
+    from parcelcast.functions.serving import serving_distance_proxy
+
+    rng = random.Random(5)
+    # ZIP texts made up for the test: plain, padded, signed, fractional,
+    # ZIP+4, letters and very long digit strings.
+    texts = []
+    for _ in range(3000):
+        digits = "".join(rng.choice("0123456789") for _ in range(rng.choice([1, 2, 4, 5, 5, 5, 6, 12, 25])))
+        t = rng.choice(["", "", "+", "-"]) + digits
+        t += rng.choice(["", "", "", ".5", "-1234", "O", " "])
+        texts.append(rng.choice(["", " ", "\t"]) + t + rng.choice(["", " "]))
+
+    def train(t):
+        s = t.strip(" \t\n\r\f\v")
+        if not re.fullmatch(r"[0-9]+(\.[0-9]+)?", s, re.ASCII):
+            return None
+        n = int(s.split(".")[0])
+        if n >= 2**63:
+            return None
+        d = abs(n - 95000)
+        return d if d < 2**31 else None
+
+    def serve(t):
+        s = t.strip(" \t\n\r\f\v")
+        return int(s) % 100 if re.fullmatch(r"[+-]?[0-9]+", s, re.ASCII) else None
+
+    df = spark.createDataFrame([(t,) for t in texts], "z string")
+    got = df.select(distance_proxy(F.col("z")).alias("d"), serving_distance_proxy(F.col("z")).alias("s")).collect()
+    for t, r in zip(texts, got):
+        assert r.d == train(t), t
+        assert r.s == serve(t), t
