@@ -186,3 +186,37 @@ def test_zip_rules_match_python_on_generated_text(spark):
     for t, r in zip(texts, got):
         assert r.d == train(t), t
         assert r.s == serve(t), t
+
+
+def test_request_validation_matches_python_on_generated_rows(spark):
+    from parcelcast.functions.validation import reject_reason
+
+    rng = random.Random(9)
+    weights = ["3.5", " 4.2 ", "1e1", "10", "+5", ".5", "5.", "NaN", "abc", "3,5", "4.2kg", "-", "", "1e400", "-0", "7E-1", None]
+    zips = ["95123", " 91345 ", "+95123", "-5", "9O210", "95123-4567", "", "N/A", None]
+    times = ["2025-11-18T10:00:00", "2025-11-18", "2025-11-18 10:00Z", "2025-11-31T08:00:00", "yesterday", "", None]
+    cats = ["UPS", "usps ", "", None]
+    # Requests made up for the test, drawn from the lists above.
+    rows = [(rng.choice(cats), rng.choice(zips), rng.choice(weights), rng.choice(cats), rng.choice(times)) for _ in range(2000)]
+
+    def number(w):
+        s = w.strip(" \t\n\r\f\v")
+        if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", s, re.ASCII):
+            return None
+        v = float(s)
+        return v if math.isfinite(v) else None
+
+    def reason(wh, z, w, c, t):
+        if None in (wh, z, w, c, t):
+            return "missing_field"
+        if number(w) is None:
+            return "bad_weight"
+        if python_event_time(t) is None:
+            return "bad_time"
+        if not re.fullmatch(r"[+-]?[0-9]+", z.strip(" \t\n\r\f\v"), re.ASCII):
+            return "bad_zip"
+        return None
+
+    schema = "warehouse string, customer_zip string, weight_kg string, carrier string, event_time string"
+    got = [r[0] for r in spark.createDataFrame(rows, schema).select(reject_reason()).collect()]
+    assert got == [reason(*r) for r in rows]
