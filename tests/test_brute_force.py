@@ -220,3 +220,44 @@ def test_request_validation_matches_python_on_generated_rows(spark):
     schema = "warehouse string, customer_zip string, weight_kg string, carrier string, event_time string"
     got = [r[0] for r in spark.createDataFrame(rows, schema).select(reject_reason()).collect()]
     assert got == [reason(*r) for r in rows]
+
+
+def test_label_matches_python_on_raw_rows(spark, sf_small):
+    import hashlib
+
+    raw = spark.read.parquet(f"{sf_small}/shipment_events.parquet").collect()
+    labeled = JOBS["build_labeled_dataset"](spark, sf_small).select("event_id", "delivery_days").collect()
+    got = {}
+    for r in labeled:
+        got.setdefault(r.event_id, set()).add(r.delivery_days)
+
+    def expected(r):
+        zip_text = r.customer_zip if r.customer_zip is not None else "00000"
+        s = zip_text.strip(" \t\n\r\f\v")
+        if not re.fullmatch(r"[0-9]+(\.[0-9]+)?", s, re.ASCII):
+            return None
+        d = abs(int(s.split(".")[0]) - 95000)
+        if d >= 2**31:
+            return None
+        w = r.weight_kg
+        if w is not None and w == w and w < 2:
+            we = 0.5
+        elif w is not None and w == w and w < 5:
+            we = 1.0
+        elif w is not None and w == w and w < 8:
+            we = 1.5
+        else:
+            we = 2.0
+        carrier = r.carrier if r.carrier is not None else "UNKNOWN"
+        ce = {"FEDEX": 1.0, "UPS": 1.2, "DHL": 1.4}.get(carrier, 1.3)
+        ts = python_event_time(r.event_time)
+        dow = None if ts is None else (ts.isoweekday() % 7) + 1  # Sunday 1 .. Saturday 7
+        de = 0.8 if dow in (5, 6) else 0.4
+        digest = hashlib.md5(f"noise:42:{r.event_id}".encode()).hexdigest()
+        noise = int(digest[:8], 16) / 4294967296 * 0.7
+        return 1.5 + we + ce + d * 1.3 + de + noise
+
+    for r in raw:
+        (value,) = got[r.event_id]
+        exp = expected(r)
+        assert (value is None and exp is None) or math.isclose(value, exp, rel_tol=1e-12, abs_tol=1e-12), r
