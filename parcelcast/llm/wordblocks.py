@@ -8,11 +8,12 @@ longer than the bound forms a block of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import functions as F
 
 BLOCK_BYTES = 4 << 20
 
@@ -126,14 +127,38 @@ def windows(values: np.ndarray, owner: np.ndarray, width: int) -> tuple[np.ndarr
     return mix(total[at]), at
 
 
+def _cuts(texts: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
+    """(start, length) of consecutive slices whose texts sum to at most `limit`
+    bytes, or that hold one text."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    ends, start = np.cumsum(sizes, dtype=np.int64), 0
+    while start < len(texts):
+        base = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, base + limit, side="right")))
+        yield start, stop - start
+        start = stop
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices whose texts sum to at most `limit` bytes, or
-    that hold one row."""
+    """The same rows in slices of bounded text size."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        ends, start = np.cumsum(sizes, dtype=np.int64), 0
-        while start < batch.num_rows:
-            base = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, base + limit, side="right")))
-            yield batch.slice(start, stop - start)
-            start = stop
+        for start, length in _cuts(batch.column(column), limit):
+            yield batch.slice(start, length)
+
+
+def text_function(fn: Callable[[pa.Array], pa.Array], returns: str, limit: int = BLOCK_BYTES):
+    """A column function over texts that hands `fn` slices of bounded size.
+
+    All other columns stay in the JVM.  It counts as non-deterministic only so
+    that filters on its result don't make Spark evaluate it twice.
+    """
+    def run(texts: pa.Array) -> pa.Array:
+        parts = [fn(texts.slice(start, length)) for start, length in _cuts(texts, limit)]
+        return pa.concat_arrays(parts) if parts else fn(texts)
+
+    return F.arrow_udf(run, returns).asNondeterministic()
+
+
+def struct(**fields: pa.Array | np.ndarray | list) -> pa.StructArray:
+    """One struct per text from arrays of equal length."""
+    return pa.StructArray.from_arrays([pa.array(v) if not isinstance(v, pa.Array) else v for v in fields.values()], list(fields))
