@@ -17,29 +17,42 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelcast.llm.wordblocks import WHITE_SPACE, Block, text_blocks
+from parcelcast.llm.wordblocks import LOWER, WHITE_SPACE, Block, byte_set, text_blocks
 
 #: Longest code word in bits; the decoding table has 2 ** CODE_BITS entries.
 CODE_BITS = 18
 CHECKPOINT_IDS = 512
 #: Distinct words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1 << 21
+
+
+_LETTERS = byte_set(bytes(b for b in range(128) if chr(b).isalpha()))
+# Marks that never belong to one token with a letter; the others occur in
+# contractions and in the names of special tokens.
+_MARKS = byte_set('!"#$%&()*+,-./:;=?@[\\]^_`{}~')
 
 
 class WordTokenizer:
-    """Token ids of texts, for tokenizers that treat white space as a boundary and
-    drop it: each distinct word is then tokenised once and looked up afterwards."""
+    """Token ids of texts by looking up their words, each of which is tokenised once.
+
+    This holds for tokenizers that drop white space, ignore the case of A-Z and
+    never join letters with punctuation, as word-level BPE does.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -47,22 +60,45 @@ class WordTokenizer:
         self.start, self.size, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def _learn(self, block: Block, hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
+        total = np.concatenate([[0], np.cumsum(_LETTERS[block.bytes])])
+        plain = total[end] - total[start] == end - start
         data = block.bytes.tobytes()
         words = [data[a:b].decode() for a, b in zip(start.tolist(), end.tolist())]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        size = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for x in found for i in x), np.uint32, int(size.sum()))
-        known = np.concatenate([self.known, hashes])
+        # Words of plain letters go through many at a time; marked token ends part them.
+        several = [w for w, p in zip(words, plain.tolist()) if p]
+        joined = [" ".join(several[i : i + 256]) for i in range(0, len(several), 256)]
+        ids = self._ids(joined)[0]
+        stops = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(stops) != len(several):  # this tokenizer doesn't mark them
+            ids, size = self._ids(several)
+        else:
+            size = np.diff(stops, prepend=0)
+        other_ids, other_size = self._ids([w for w, p in zip(words, plain.tolist()) if not p])
+        known = np.concatenate([self.known, hashes[plain], hashes[~plain]])
+        size, ids = np.concatenate([size, other_size]), np.concatenate([ids, other_ids])
         order = np.argsort(known)
         self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(size) - size])[order]
         self.size = np.concatenate([self.size, size])[order]
         self.known, self.ids = known[order], np.concatenate([self.ids, ids])
 
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.concatenate([np.zeros(0, np.uint32), *found]), np.array([len(x) for x in found], dtype=np.int64)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and how many each text has."""
         block = Block(texts)
-        start, end, owner = block.spans(WHITE_SPACE)
-        words, first, which = np.unique(block.hashes(start, end), return_index=True, return_inverse=True)
+        if b"<|" not in block.bytes.tobytes():  # else it may name a special token, where case counts
+            block.bytes = LOWER[block.bytes]
+        start, end, _ = block.spans(WHITE_SPACE)
+        letter, mark = _LETTERS[block.bytes], _MARKS[block.bytes]
+        cut = np.flatnonzero((letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:])) + 1
+        cut = cut[~np.isin(cut, block.offsets)]
+        start, end = np.sort(np.concatenate([start, cut])), np.sort(np.concatenate([end, cut]))
+        owner = np.searchsorted(block.offsets, start, side="right") - 1
+        which, words = pd.factorize(block.hashes(start, end))
+        first = np.zeros(len(words), dtype=np.int64)
+        first[which[::-1]] = np.arange(len(which))[::-1]
         if len(self.known) + len(words) > REMEMBERED_WORDS:
             self._forget()
         at = np.searchsorted(self.known, words)

@@ -61,8 +61,8 @@ WHITE_SPACE = byte_set(" \t\n\v\f\r")
 #: Everything in ASCII but digits and letters.
 NOT_ALPHANUMERIC = byte_set(bytes(b for b in range(128) if not chr(b).isalnum()))
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 class Block:
@@ -82,7 +82,7 @@ class Block:
         raw = np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
         self.bytes = raw[start : start + self.offsets[-1]]
         if lower:
-            self.bytes = _LOWER[self.bytes]
+            self.bytes = LOWER[self.bytes]
         self._sums: np.ndarray | None = None
 
     def per_text(self, flags: np.ndarray) -> np.ndarray:
