@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelcast.llm.wordblocks import NOT_ALPHANUMERIC, Block, struct, text_function, windows
+from parcelcast.llm.wordblocks import NOT_ALPHANUMERIC, Block, HashSet, struct, text_function, windows
 
 WINDOW = 13
 GRAM = 5
@@ -25,21 +25,6 @@ GRAM = 5
 PART_BYTES = 16 << 20
 
 
-class HashSet:
-    """Membership of 64-bit hashes in a sorted array, behind a bit table that
-    answers for most values."""
-
-    def __init__(self, values: np.ndarray):
-        self.values = np.unique(values)
-        self.table = np.zeros(1 << 20, dtype=bool)
-        self.table[self.values >> np.uint64(44)] = True
-
-    def where(self, values: np.ndarray) -> np.ndarray:
-        at = np.flatnonzero(self.table[values >> np.uint64(44)])
-        place = np.minimum(np.searchsorted(self.values, values[at]), max(len(self.values) - 1, 0))
-        return at[self.values[place] == values[at]] if len(self.values) else at[:0]
-
-
 def _lowest(grams: np.ndarray, width: int) -> np.ndarray:
     """The minimum of each `width` consecutive values."""
     out = grams[: len(grams) - width + 1].copy()
@@ -89,10 +74,10 @@ class ItemIndex:
         found = []
         if len(words) >= WINDOW:
             low = _lowest(_gram_hashes(words, GRAM), WINDOW - GRAM + 1)
-            at = self.fingerprints.where(low)
+            at = self.fingerprints.find(low)[0]
             found.append((WINDOW, at[owner[at] == owner[at + WINDOW - 1]]))
         if self.lengths:
-            at = self.starts.where(words)
+            at = self.starts.find(words)[0]
             for n in self.lengths:
                 inside = at[at + n <= len(words)]
                 found.append((n, inside[owner[inside] == owner[inside + n - 1]]))

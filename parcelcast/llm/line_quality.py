@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelcast.llm.wordblocks import WHITE_SPACE, Block, byte_set, mix, struct, text_function, windows
+from parcelcast.llm.wordblocks import PUNCTUATION, WHITE_SPACE, Block, byte_set, mix, struct, text_function, windows
 
 #: A line fails if more than this share of its characters in words is ASCII punctuation.
 MAX_PUNCTUATION = 0.2
@@ -31,7 +31,6 @@ MIN_WORDS = 50
 
 _NEWLINE = byte_set("\n")
 _SYMBOLS = byte_set("#*$%&|<>")
-_PUNCTUATION = byte_set(bytes(b for b in range(33, 127) if not chr(b).isalnum()))
 _CONTINUED = byte_set(bytes(range(0x80, 0xC0)))
 
 
@@ -66,7 +65,7 @@ def _judge(texts: pa.Array) -> pa.Array:
     same = pd.Series(mix(block.hashes(a_, b_) + mix(text_ + 1))).duplicated().to_numpy()
 
     marks = count(byte_set(SEPARATORS)[data])
-    punctuation = count(_PUNCTUATION[data]) > MAX_PUNCTUATION * chars
+    punctuation = count(PUNCTUATION[data]) > MAX_PUNCTUATION * chars
     navigation = (marks >= 3) & (4 * marks >= words)
     boilerplate = np.zeros(len(a), dtype=bool)
     lower = data.tobytes().lower()

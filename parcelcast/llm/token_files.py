@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelcast.llm.wordblocks import LOWER, WHITE_SPACE, Block, byte_set, text_blocks
+from parcelcast.llm.wordblocks import LETTERS, LOWER, WHITE_SPACE, Block, byte_set, letter_edges, text_blocks
 
 #: Longest code word in bits; the decoding table has 2 ** CODE_BITS entries.
 CODE_BITS = 18
@@ -32,7 +32,6 @@ CHECKPOINT_IDS = 512
 REMEMBERED_WORDS = 1 << 21
 
 
-_LETTERS = byte_set(bytes(b for b in range(128) if chr(b).isalpha()))
 # Marks that never belong to one token with a letter; the others occur in
 # contractions and in the names of special tokens.
 _MARKS = byte_set('!"#$%&()*+,-./:;=?@[\\]^_`{}~')
@@ -60,7 +59,7 @@ class WordTokenizer:
         self.start, self.size, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def _learn(self, block: Block, hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
-        total = np.concatenate([[0], np.cumsum(_LETTERS[block.bytes])])
+        total = np.concatenate([[0], np.cumsum(LETTERS[block.bytes])])
         plain = total[end] - total[start] == end - start
         data = block.bytes.tobytes()
         words = [data[a:b].decode() for a, b in zip(start.tolist(), end.tolist())]
@@ -91,10 +90,11 @@ class WordTokenizer:
         if b"<|" not in block.bytes.tobytes():  # else it may name a special token, where case counts
             block.bytes = LOWER[block.bytes]
         start, end, _ = block.spans(WHITE_SPACE)
-        letter, mark = _LETTERS[block.bytes], _MARKS[block.bytes]
-        cut = np.flatnonzero((letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:])) + 1
-        cut = cut[~np.isin(cut, block.offsets)]
-        start, end = np.sort(np.concatenate([start, cut])), np.sort(np.concatenate([end, cut]))
+        begins, ends = np.zeros((2, len(block.bytes) + 1), dtype=bool)
+        begins[start], ends[end] = True, True
+        cut = letter_edges(block.bytes, _MARKS)
+        begins[cut], ends[cut] = True, True
+        start, end = np.flatnonzero(begins), np.flatnonzero(ends)
         owner = np.searchsorted(block.offsets, start, side="right") - 1
         which, words = pd.factorize(block.hashes(start, end))
         first = np.zeros(len(words), dtype=np.int64)

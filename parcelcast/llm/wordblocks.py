@@ -61,10 +61,19 @@ WHITE_SPACE = byte_set(" \t\n\v\f\r")
 #: Everything in ASCII but digits and letters.
 NOT_ALPHANUMERIC = byte_set(bytes(b for b in range(128) if not chr(b).isalnum()))
 
+LETTERS = byte_set(bytes(b for b in range(128) if chr(b).isalpha()))
+PUNCTUATION = byte_set(bytes(b for b in range(33, 127) if not chr(b).isalnum()))
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
+def letter_edges(data: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Positions where an ASCII letter follows one of the marks or the other way round."""
+    letter, mark = LETTERS[data], marks[data]
+    return np.flatnonzero((letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:])) + 1
+
+
 class Block:
     """Some consecutive texts of a batch as one byte array.
 
@@ -127,7 +136,25 @@ def windows(values: np.ndarray, owner: np.ndarray, width: int) -> tuple[np.ndarr
     return mix(total[at]), at
 
 
-def _cuts(texts: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
+class HashSet:
+    """Look-up of 64-bit hashes in a sorted array of distinct values, behind a bit
+    table that answers for most hashes that aren't there."""
+
+    def __init__(self, values: np.ndarray):
+        self.values = np.unique(values)
+        self.table = np.zeros(1 << 20, dtype=bool)
+        self.table[self.values >> np.uint64(44)] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of the hashes that are in the set, and their places in it."""
+        at = np.flatnonzero(self.table[hashes >> np.uint64(44)])
+        place = np.searchsorted(self.values, hashes[at])
+        place[place == len(self.values)] = 0
+        good = self.values[place] == hashes[at] if len(self.values) else np.zeros(0, dtype=bool)
+        return at[good], place[good]
+
+
+def cuts(texts: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
     """(start, length) of consecutive slices whose texts sum to at most `limit`
     bytes, or that hold one text."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
@@ -142,7 +169,7 @@ def _cuts(texts: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of bounded text size."""
     for batch in batches:
-        for start, length in _cuts(batch.column(column), limit):
+        for start, length in cuts(batch.column(column), limit):
             yield batch.slice(start, length)
 
 
@@ -153,7 +180,7 @@ def text_function(fn: Callable[[pa.Array], pa.Array], returns: str, limit: int =
     that filters on its result don't make Spark evaluate it twice.
     """
     def run(texts: pa.Array) -> pa.Array:
-        parts = [fn(texts.slice(start, length)) for start, length in _cuts(texts, limit)]
+        parts = [fn(texts.slice(start, length)) for start, length in cuts(texts, limit)]
         return pa.concat_arrays(parts) if parts else fn(texts)
 
     return F.arrow_udf(run, returns).asNondeterministic()
