@@ -26,6 +26,8 @@ NOTICES = (
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3"),
@@ -71,34 +73,34 @@ class NoticeModel:
     other: float  # and of all others
     notices: np.ndarray  # known words x notices, columns of length 1
 
-    def compare(self, hashes: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
-        """Cosine of each owner's words to each notice.  A repeated word counts once."""
+    def compare(self, hashes: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The owners whose words can reach the threshold, and the cosine of each to each
+        notice.  A repeated word counts once."""
         once = ~pd.Series(mix(hashes + mix(owner + 1))).duplicated().to_numpy()
         hashes, owner = hashes[once], owner[once]
         at, word = self.words.find(hashes)
         length = np.full(len(hashes), self.other**2)
         length[at] = self.weight[word] ** 2
-        norm = np.sqrt(np.bincount(owner, weights=length, minlength=n))
-        dot = np.zeros((n, self.notices.shape[1]))
-        np.add.at(dot, owner[at], self.notices[word] * self.weight[word][:, None])
-        return dot / np.maximum(norm, 1e-12)[:, None]
+        whole = np.bincount(owner, weights=length, minlength=n)
+        # The cosine is at most the share of the length that is in known words.
+        known = np.bincount(owner[at], weights=length[at], minlength=n)
+        chosen = np.flatnonzero((known > 0) & (known >= THRESHOLD**2 * whole))
+        place = np.full(n, -1)
+        place[chosen] = np.arange(len(chosen))
+        some = place[owner[at]] >= 0
+        dot = np.zeros((len(chosen), self.notices.shape[1]))
+        np.add.at(dot, place[owner[at[some]]], self.notices[word[some]] * self.weight[word[some]][:, None])
+        return chosen, dot / np.sqrt(whole[chosen])[:, None]
 
     def match(self, texts: pa.Array) -> pa.Array:
+        """The best notice of each text, by line and as a whole."""
         block, start, owner, hashes = _words(texts)
-        a, _, text = block.spans(_NEWLINE)
-        line = np.searchsorted(a, start, side="right") - 1
-        # Only lines with a word that is common in notices and rare elsewhere can match.
-        at, word = self.words.find(hashes)
-        telling = np.zeros(len(a), dtype=bool)
-        telling[line[at[self.weight[word] > self.other / 2]]] = True
-        number = np.cumsum(telling) - 1
-        some = telling[line]
+        lines, _, text = block.spans(_NEWLINE)
         score = np.zeros((block.n, self.notices.shape[1]))
-        by_line = self.compare(hashes[some], number[line[some]], int(telling.sum()))
-        np.maximum.at(score, text[telling], by_line)
-        with_lines = np.zeros(block.n, dtype=bool)
-        with_lines[text[telling]] = True
-        score = np.maximum(score, self.compare(hashes[with_lines[owner]], owner[with_lines[owner]], block.n))
+        chosen, cosine = self.compare(hashes, np.searchsorted(lines, start, side="right") - 1, len(lines))
+        np.maximum.at(score, text[chosen], cosine)
+        chosen, cosine = self.compare(hashes, owner, block.n)
+        np.maximum.at(score, chosen, cosine)
         best = score.argmax(axis=1)
         value = score[np.arange(block.n), best]
         names = np.array([name for name, _ in NOTICES], dtype=object)[best]
