@@ -26,7 +26,7 @@ IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 KINDS = ("email", "ip", "card", "phone")
-_NOT_SPACE = re.compile(r"\S*@\S*")
+_NOT_SPACE = re.compile(r"(?<!\S)[^\s@]*+@\S*")
 
 #: Candidates and the words that announce them.
 CANDIDATES = {
