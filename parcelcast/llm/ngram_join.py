@@ -12,10 +12,11 @@ Steps, each an ordinary Spark stage:
    classes are compared.
 2. Count in how many texts each n-gram occurs, on packed postings, and give
    back to each text the n-grams that others share, rarest first.
-3. Join classes on the shared n-grams in their prefixes.  Long posting lists are
-   cut into blocks that meet pairwise, so no task holds a whole list.  Length,
-   positional and suffix bounds thin out the pairs, and a pair is verified only
-   at the first n-gram both have.
+3. Join classes on the shared n-grams in their prefixes, gathered into groups of
+   n-grams that occur together.  Large groups are cut into blocks that meet
+   pairwise, so no task holds a whole group.  Length, positional and suffix
+   bounds thin out the pairs, and a pair is verified only in the first group
+   where both have a joint n-gram.
 4. A block returns its links as one star per connected set, so that thousands of
    near copies give thousands of rows and not millions.
 """
@@ -28,6 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ from parcelcast.sources.zones import new_run_dir
 
 #: N-grams counted together in one group of postings.
 BUCKET_NGRAMS = 1_000_000
-#: Classes of one posting list that meet in one task.
+#: Classes of one group that meet in one task.
 BLOCK_CLASSES = 1024
 # A shared n-gram's number holds, from the top: how many texts have it, its
 # bucket, its place in the bucket.  Numbers thus sort from rare to common.
@@ -140,52 +142,63 @@ def _shared(table: pa.Table) -> pa.Table:
     return pa.table({"id": ids[order][keep].view(np.int64), "gram": np.repeat(number, count)[keep]})
 
 
-def linked(n: np.ndarray, sets: list[np.ndarray], gram: int, percent: int, left: np.ndarray | None = None) -> np.ndarray:
-    """Which of some classes that share `gram` link, as a boolean matrix; pairs
-    that share a rarer n-gram are left to that one.
-
-    n: set sizes; sets: each class's shared n-grams in order.  left: if given,
-    only pairs of one class marked in it and one that isn't count.
+def _common(flat: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
+    """How many n-grams each two of n classes share; flat and owner list each class's own."""
+    _, column = np.unique(flat, return_inverse=True)
+    several = np.bincount(column) > 1 if len(column) else np.zeros(0, dtype=bool)
+    some = several[column]
+    column, row = (np.cumsum(several) - 1)[column[some]], owner[some]
+    total = np.zeros((n, n), dtype=np.float32)
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    for start in range(0, int(several.sum()), 4096):
+        a, b = np.searchsorted(column, (start, start + 4096))
+        m = np.zeros((n, 4096), dtype=np.float32)
+        m[row[a:b], column[a:b] - start] = 1
+        total += m @ m.T
+    return total
+
+
+def _listed(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """A column of arrays as (values, row of each)."""
+    flat = np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in column.chunks])
+    return flat, np.repeat(np.arange(len(column)), pc.list_value_length(column).to_numpy())
+
+
+def linked(n: np.ndarray, grams, here, before, percent: int, left: np.ndarray | None = None) -> np.ndarray:
+    """Which of some classes link, as a boolean matrix.
+
+    n: set sizes.  The other arguments list n-grams as (values, class of each), in order
+    for each class: all shared ones, those of the prefix that brought the class into this
+    group, and those that brought it into earlier groups.  Pairs that met earlier are left
+    out.  left: if given, only pairs of one class marked in it and one that isn't count.
     """
-    sizes = np.array([len(s) for s in sets])
-    flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    (flat, owner), k = grams, len(n)
     enough = lambda overlap: 100 * overlap >= percent * (n[:, None] + n[None, :] - overlap)
-    # Length and position: what follows the joint n-gram bounds the overlap.
-    rest = np.bincount(owner[flat >= gram], minlength=len(sets))
-    pairs = enough(np.minimum(rest[:, None], rest[None, :]))
+    # Length and position: only what follows the other's first n-gram can be shared.
+    ends = np.cumsum(np.bincount(owner, minlength=k))
+    sets = np.split(flat, ends[:-1])
+    lowest = np.array([s[0] for s in sets])
+    rest = np.stack([len(s) - np.searchsorted(s, lowest) for s in sets])
+    pairs = enough(np.minimum(rest, rest.T))
     # Suffix: so do the counts in each of 16 slices of the n-grams.
     part = (mix(flat.view(np.uint64)) >> np.uint64(60)).astype(np.int64)
-    slices = np.bincount(owner * 16 + part, minlength=16 * len(sets)).reshape(-1, 16)
-    bound = sum(np.minimum(slices[:, None, i], slices[None, :, i]) for i in range(16))
-    pairs &= enough(bound)
+    slices = np.bincount(owner * 16 + part, minlength=16 * k).reshape(-1, 16)
+    pairs &= enough(sum(np.minimum(slices[:, None, i], slices[None, :, i]) for i in range(16)))
     if left is not None:
         pairs &= left[:, None] != left[None, :]
     np.fill_diagonal(pairs, False)
+    if pairs.any():
+        pairs &= (_common(*here, k) > 0) & (_common(*before, k) == 0)
     alive = np.flatnonzero(pairs.any(axis=1))
-    out = np.zeros_like(pairs)
-    if not len(alive):
-        return out
-    place = np.full(len(sets), -1)
-    place[alive] = np.arange(len(alive))
-    some = place[owner] >= 0
-    names, column = np.unique(flat[some], return_inverse=True)
-    row = place[owner[some]]
-    overlap = np.zeros((len(alive), len(alive)), dtype=np.float32)
-    earlier = np.zeros_like(overlap, dtype=bool)
-    split = int(np.searchsorted(names, gram))
-    for start, stop in [(a, min(a + 4096, end)) for begin, end in ((0, split), (split, len(names))) for a in range(begin, end, 4096)]:
-        inside = (column >= start) & (column < stop)
-        m = np.zeros((len(alive), stop - start), dtype=np.float32)
-        m[row[inside], column[inside] - start] = 1
-        common = m @ m.T
-        if start < split:
-            earlier |= common > 0
-        overlap += common
-    size = n[alive]
-    exact = overlap.astype(np.int64)
-    good = (100 * exact >= percent * (size[:, None] + size[None, :] - exact)) & ~earlier
-    out[np.ix_(alive, alive)] = good
-    return out & pairs
+    if len(alive):
+        place = np.full(k, -1)
+        place[alive] = np.arange(len(alive))
+        some = place[owner] >= 0
+        overlap = np.zeros((k, k), dtype=np.int64)
+        overlap[np.ix_(alive, alive)] = _common(flat[some], place[owner[some]], len(alive))
+        pairs &= enough(overlap)
+    return pairs
 
 
 def _stars(links: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -207,10 +220,9 @@ def _stars(links: np.ndarray, ids: np.ndarray) -> np.ndarray:
 def _verify(percent: int):
     def run(table: pa.Table) -> pa.Table:
         ids, n, size = (table.column(c).to_numpy() for c in ("id", "n", "size"))
-        sets = [x.values.to_numpy(zero_copy_only=False) for x in table.column("grams")]
         one, two = table.column("one")[0].as_py(), table.column("two")[0].as_py()
         left = None if one == two else table.column("own").to_numpy() == one
-        links = linked(n, sets, table.column("gram")[0].as_py(), percent, left)
+        links = linked(n, *[_listed(table.column(c)) for c in ("grams", "here", "before")], percent, left)
         some = links.any(axis=1)
         return pa.table({"id": ids[some], "root": _stars(links, ids)[some], "links": (links @ size)[some]})
     return run
@@ -254,17 +266,25 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .groupBy("rep").agg(*[F.first(c).alias(c) for c in ("n", "size", "open", "grams")])
         .withColumnRenamed("rep", "id"), "candidates")
 
-    prefix = candidates.select("id", F.explode(F.slice("grams", F.lit(1), F.col("open"))).alias("gram"))
-    lists = prefix.groupBy("gram").agg(F.count("*").alias("length")).where("length > 1")
+    # Near copies share most of their prefixes.  Every n-gram joins the group of the lowest
+    # n-gram found beside it, so that a class is sent to few groups and not to one for each
+    # n-gram of its prefix.
+    prefix = candidates.select("id", F.col("grams")[0].alias("lowest"), F.explode(F.slice("grams", F.lit(1), F.col("open"))).alias("gram"))
+    lists = prefix.groupBy("gram").agg(F.count("*").alias("length"), F.min("lowest").alias("group")).where("length > 1")
+    grouped = stored(prefix.join(lists, "gram").groupBy("id").agg(F.collect_list(F.struct("group", "gram")).alias("joint")), "grouped")
+    members = grouped.select("id", F.explode(F.array_distinct("joint.group")).alias("group"))
     blocks = F.ceil(F.col("length") / BLOCK_CLASSES).cast("int")
+    of_groups = lambda chosen: F.transform(F.filter("joint", chosen), lambda j: j["gram"])
     met = (
-        prefix.join(lists, "gram")
+        members.join(members.groupBy("group").agg(F.count("*").alias("length")), "group")
         .withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("id", "gram", "own", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
-        .join(candidates.drop("open"), "id")
+        .select("id", "group", "own", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
+        .join(candidates.drop("open").join(grouped, "id"), "id")
+        .withColumn("here", of_groups(lambda j: j["group"] == F.col("group")))
+        .withColumn("before", of_groups(lambda j: j["group"] < F.col("group"))).drop("joint")
     )
-    links = stored(met.groupBy("gram", "one", "two").applyInArrow(_verify(percent), "id long, root long, links long"), "links")
+    links = stored(met.groupBy("group", "one", "two").applyInArrow(_verify(percent), "id long, root long, links long"), "links")
 
     roots = component_roots(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
