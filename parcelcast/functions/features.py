@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parcelcast.config import TrainingFeatureParams
 from parcelcast.functions.text import strip_ws
 
-_ZIP_DIGITS = r"^[0-9]+(\.[0-9]+)?$"
+_ZIP_DIGITS = r"^[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

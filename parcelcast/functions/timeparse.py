@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 # optional 'Z' or +hh:mm / -hh:mm offset.
 ISO_EVENT_TIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
-_OFFSET_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+_OFFSET_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 _US_PER_DAY = 86_400_000_000
 _US_PER_HOUR = 3_600_000_000
@@ -121,12 +121,12 @@ def wall_clock_parts(text: Column | str) -> dict[str, Column]:
 _DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?"
 TIME_FORMS = (
-    ("date_only", rf"^{_DATE}$"),
-    ("utc_z", rf"^{_DATE}T{_TIME}Z$"),
-    ("offset", r"[+-][0-9]{2}:[0-9]{2}$"),
-    ("space_separated", rf"^{_DATE} {_TIME}$"),
-    ("fraction", rf"^{_DATE}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\.[0-9]{{1,6}}$"),
-    ("seconds", rf"^{_DATE}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$"),
+    ("date_only", rf"^{_DATE}\z"),
+    ("utc_z", rf"^{_DATE}T{_TIME}Z\z"),
+    ("offset", r"[+-][0-9]{2}:[0-9]{2}\z"),
+    ("space_separated", rf"^{_DATE} {_TIME}\z"),
+    ("fraction", rf"^{_DATE}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\.[0-9]{{1,6}}\z"),
+    ("seconds", rf"^{_DATE}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\z"),
 )
 
 

@@ -61,7 +61,7 @@ def in_range_events(raw: DataFrame) -> DataFrame:
     return complete_events(raw).where(
         F.col("warehouse").isin(*KNOWN_WAREHOUSES)
         & F.col("carrier").isin(*KNOWN_CARRIERS)
-        & strip_ws(F.col("customer_zip")).rlike(r"^[0-9]{5}$")
+        & strip_ws(F.col("customer_zip")).rlike(r"^[0-9]{5}\z")
         & z.between(90000, 99999)
         & F.col("weight_kg").between(0.5, 10.0)
     )

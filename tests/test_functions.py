@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from parcelcast.functions.jsonline import event_fields, is_json_object, parse_line, top_level_fields, value_kind
 from parcelcast.functions.labels import keyed_uniform
-from parcelcast.functions.serving import serving_distance_proxy
+from parcelcast.functions.serving import ServingFeatureParams, serving_distance_proxy
 from parcelcast.functions.timeparse import parse_event_time, time_form, utc_text
 from parcelcast.functions.validation import parse_weight_text, reject_reason
 from parcelcast.functions.features import distance_proxy
@@ -151,3 +151,16 @@ def test_schema_inference_on_lines(spark, scratch):
     assert types["weight_kg"] == "string" and types["dims_cm"] == "array<bigint>" and "_corrupt_record" in types
     declared = read_events_json(spark, path).orderBy("order_id").collect()
     assert [r.weight_kg for r in declared] == [None, 1.5, None]
+
+
+def test_text_with_a_final_newline_is_no_time(spark):
+    row = spark.createDataFrame([("2025-11-01T10:00:00\n",)], "t string").select(parse_event_time("t").alias("t"), time_form("t").alias("form")).first()
+    assert row["t"] is None and row["form"] not in ("seconds", "fraction")
+
+
+def test_serving_distance_for_any_modulus(spark):
+    zips = ["95123", "-95123", "7", "1" * 60, "x", "", None]
+    df = spark.createDataFrame([(z,) for z in zips], "z string")
+    for modulus in (100, 1000, 97):
+        found = [r[0] for r in df.select(serving_distance_proxy("z", ServingFeatureParams(distance_modulus=modulus))).collect()]
+        assert found == [int(z) % modulus if z and z != "x" else None for z in zips]
