@@ -34,13 +34,6 @@ from pyspark.sql.window import Window
 from parcelcast.sources.zones import new_run_dir, shared_root
 
 _GRID = 64  # quantile grid points per refinement pass
-_BROADCAST_TARGETS = 200_000  # largest target table sent to every task
-
-
-def _targets_side(targets: DataFrame, n_targets: int) -> DataFrame:
-    # The target table has one row per (group, rank); it is broadcast only
-    # when its counted size is small, otherwise it is shuffle-joined.
-    return F.broadcast(targets) if n_targets <= _BROADCAST_TARGETS else targets
 
 
 def materialize(df: DataFrame, label: str = "table") -> DataFrame:
@@ -59,7 +52,6 @@ def exact_quantiles(
     names: Sequence[str] | None = None,
     max_window: int = 1_000_000,
     accuracy: int = 10_000,
-    max_rounds: int = 6,
     aggregates: dict[str, Callable[[Column], Column]] | None = None,
     materialize_input: bool = True,
 ) -> DataFrame:
@@ -109,31 +101,32 @@ def exact_quantiles(
     # The target table is small; checkpointing it each round keeps the plan
     # from growing with the number of rounds.
     targets = targets.checkpoint(eager=True)
-    n_targets = targets.count()
     tid = [*keys_j, "_r"]  # a target is identified by its group and rank
 
     win = [*keys_j, "_lo", "_hi"]
-    for _ in range(max_rounds):
+    while True:
         big = targets.where((F.col("_inwin") > max_window) & (F.col("_lo") < F.col("_hi")))
-        if big.limit(1).count() == 0:
+        if big.isEmpty():
             break
         # One sketch per distinct window: targets of a group that share a
         # window share its rows, so no value is read once per target.
         windows = big.select(*win).distinct()
-        rows = base.join(_targets_side(windows, n_targets), keys_j).where(
+        rows = base.join(windows, keys_j).where(
             (F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))
         )
         grid = [j / _GRID for j in range(_GRID + 1)]
         sketch = rows.groupBy(*win).agg(F.percentile_approx("_x", grid, accuracy).alias("_b"))
-        # Exact counts per sketch cell (values with the same number of grid
-        # boundaries at or below them), with the cell's smallest and largest value.
+        # Exact counts per sketch cell, with the cell's smallest and largest value.
+        # Boundaries are values of the window and each has a cell of its own, apart
+        # from the values between it and the next: a frequent value is thus isolated
+        # in one pass, and every pass makes the windows smaller.
         cells = (
-            rows.join(_targets_side(sketch, n_targets), win)
-            .withColumn("_c", F.size(F.filter("_b", lambda v: v <= F.col("_x"))))
+            rows.join(sketch, win)
+            .withColumn("_c", F.size(F.filter("_b", lambda v: v <= F.col("_x"))) + F.size(F.filter("_b", lambda v: v < F.col("_x"))))
             .groupBy(*win, "_c")
             .agg(F.count(F.lit(1)).alias("_cnt"), F.min("_x").alias("_cmin"), F.max("_x").alias("_cmax"))
         )
-        # The window runs over at most grid-size + 2 cell rows per window.
+        # The window runs over at most two cell rows per grid point per window.
         before = Window.partitionBy(*win).orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
         cells = cells.withColumn("_cum", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
         local = F.col("_r") - F.col("_below")
@@ -153,12 +146,12 @@ def exact_quantiles(
     single = targets.where(F.col("_lo") == F.col("_hi")).select(*keys_j, "_r", F.col("_lo").alias("_v"))
     ranged = targets.where(F.col("_lo") < F.col("_hi"))
     windows = ranged.select(*win).distinct()
-    rows = base.join(_targets_side(windows, n_targets), keys_j).where(
+    rows = base.join(windows, keys_j).where(
         (F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))
     )
     ranked = rows.withColumn("_rn", F.row_number().over(Window.partitionBy(*win).orderBy("_x")))
     wanted = ranged.select(*win, "_r", (F.col("_r") - F.col("_below") + 1).alias("_rn"))
-    picked = ranked.join(_targets_side(wanted, n_targets), [*win, "_rn"]).select(*keys_j, "_r", F.col("_x").alias("_v"))
+    picked = ranked.join(wanted, [*win, "_rn"]).select(*keys_j, "_r", F.col("_x").alias("_v"))
     picked = picked.unionByName(single)
     # Interpolate each quantile between its two neighbouring order statistics.
     per_q = stats.select(*keys_j, "_n", F.explode(q_arr).alias("_qs")).select(

@@ -5,7 +5,7 @@ them on the holdout and saves the selected model, the leaderboard, the
 metrics document, the split and the input report into one folder of the
 store.  The folder is written under a fresh name and then renamed into
 place, so readers only ever see complete runs, and a second job asking for
-the same model (same input folder and settings) loads it instead of
+the same model (same input files and settings) loads it instead of
 training again.
 """
 
@@ -30,12 +30,13 @@ from parcelcast.operators.labels import build_labeled_dataset
 from parcelcast.plans.inputs import labeled_events, raw_events
 from parcelcast.sources import filesystem as fs
 from parcelcast.sources.models import load_model, save_model, write_metrics
+from parcelcast.sources.tables import table_path
 from parcelcast.sources.zones import shared_root
 
 log = logging.getLogger(__name__)
 
 # Layout version of a stored run; a new layout never reuses older runs.
-STORE_FORMAT = 3
+STORE_FORMAT = 4
 
 # Fitted candidates of runs trained in this process, by store folder.
 _FITTED: dict[str, dict[str, PipelineModel]] = {}
@@ -99,9 +100,10 @@ def domain_rows(spark: SparkSession, data_dir: str, domain: str = "all") -> Data
 
 
 def store_folder(spark: SparkSession, data_dir: str, params: ModelParams, domain: str = "all") -> str:
-    """Store location of the model trained on `data_dir` with these settings."""
+    """Store location of the model trained with these settings on the events that
+    `data_dir` has now: a changed table has another location."""
     ident = "|".join(
-        [str(STORE_FORMAT), domain, os.path.abspath(data_dir), repr(params), repr(SplitParams()), repr(LabelParams()), repr(TrainingFeatureParams())]
+        [str(STORE_FORMAT), domain, data_dir, fs.content_version(spark, table_path(data_dir, "shipment_events")), repr(params), repr(SplitParams()), repr(LabelParams()), repr(TrainingFeatureParams())]
     )
     key = hashlib.sha256(ident.encode()).hexdigest()[:20]
     return os.path.join(shared_root(spark), "parcelcast-models", key)
@@ -120,14 +122,10 @@ def train_and_select(spark: SparkSession, labeled: DataFrame, out_dir: str, para
     matrix = tr.model_input_matrix(labeled, keep=("event_id", "carrier", "weight_bucket", "event_date"))
     # Writing the split cuts the lineage back to the raw zone and gives every
     # later job (and a restarted one) exactly the same rows.
-    tr.holdout_split(matrix).withColumn("row_id", F.monotonically_increasing_id()).write.parquet(run.split_path)
+    tr.holdout_split(matrix).write.parquet(run.split_path)
     split = spark.read.parquet(run.split_path)
 
-    parallelism = spark.sparkContext.defaultParallelism
-    train = split.where(F.col("split") == "train")
-    if train.rdd.getNumPartitions() < parallelism:
-        train = train.repartition(parallelism)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = split.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     n_train = train.count()
     try:
         models = {name: tr.fit_candidate(train, name, params) for name in params.candidates}
@@ -152,7 +150,7 @@ def train_into_store(
 ) -> TrainingRun:
     """Train a new run for this input now, and publish it as the stored run
     when none is published yet (a published run is never replaced)."""
-    folder = store_folder(spark, data_dir, params, domain)
+    folder = store_folder(spark, data_dir, params, domain)  # before the table is read
     final = os.path.join(folder, "current")
     attempt = os.path.join(folder, "attempts", uuid.uuid4().hex)
     run = train_and_select(spark, domain_rows(spark, data_dir, domain), attempt, params)

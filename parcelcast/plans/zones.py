@@ -1,4 +1,7 @@
-"""Zone jobs: each replaces its zone with Parquet and returns the written table."""
+"""Zone jobs: each replaces its zone with Parquet and returns the written table.
+
+The steps before a zone are part of its own plan, so each job writes one table.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +10,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelcast.operators import cleaning, lines
-from parcelcast.operators.features import build_training_features as add_training_features
-from parcelcast.operators.labels import build_labeled_dataset as add_label
 from parcelcast.plans import inputs
 from parcelcast.sources.zones import new_run_dir, read_zone, write_zone
 
@@ -17,23 +18,22 @@ def clean_events(spark: SparkSession, data_dir: str, zone_root: str | None = Non
     """Raw zone to processed zone: event id and the six fields, categories and
     ZIP filled, every row kept."""
     root = zone_root or new_run_dir(spark, "clean_events")
-    write_zone(cleaning.clean_events(inputs.raw_events(spark, data_dir)), root, "processed")
+    write_zone(inputs.processed_events(spark, data_dir), root, "processed")
     return read_zone(spark, root, "processed")
 
 
 def build_training_features(spark: SparkSession, data_dir: str, zone_root: str | None = None) -> DataFrame:
-    """Processed zone to analytics zone with the training feature set."""
+    """Raw events, cleaned, to the analytics zone with the training feature set."""
     root = zone_root or new_run_dir(spark, "build_training_features")
-    processed = clean_events(spark, data_dir, root)
-    write_zone(add_training_features(processed), root, "analytics")
+    write_zone(inputs.analytics_events(spark, data_dir), root, "analytics")
     return read_zone(spark, root, "analytics")
 
 
 def build_labeled_dataset(spark: SparkSession, data_dir: str, zone_root: str | None = None) -> DataFrame:
-    """Analytics zone to model zone with the synthetic delivery_days label."""
+    """Raw events, cleaned and with features, to the model zone with the synthetic
+    delivery_days label."""
     root = zone_root or new_run_dir(spark, "build_labeled_dataset")
-    analytics = build_training_features(spark, data_dir, root)
-    write_zone(add_label(analytics), root, "model")
+    write_zone(inputs.labeled_events(spark, data_dir), root, "model")
     return read_zone(spark, root, "model")
 
 

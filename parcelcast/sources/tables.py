@@ -34,6 +34,16 @@ def read_events_json(spark: SparkSession, uri: str, schema: T.StructType | None
     return reader.json(uri)
 
 
+def read_landed_zone(spark: SparkSession, uri: str) -> DataFrame:
+    """The raw zone that the landing job writes, shaped like a landed-line table.
+
+    The zone keeps each event's text in `raw`, exactly as sent; here it is the column
+    `line`, which the cleaning and reporting jobs over landed lines read.
+    """
+    schema = "line_id bigint, file_name string, line_no int, landed_at timestamp, raw string"
+    return spark.read.schema(schema).json(uri).withColumnRenamed("raw", "line")
+
+
 def split_landed_files(files: DataFrame) -> DataFrame:
     """Whole landed files (file_name, landed_at, value) to one row per line,
     shaped like a landed-line table: line_id (NULL; a line is identified by

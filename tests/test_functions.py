@@ -4,7 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from parcelcast.functions.jsonline import event_fields, is_json_object, parse_line, top_level_fields, value_kind
+from parcelcast.functions.jsonline import event_fields, is_json_object, parse_line
+from parcelcast.operators.lines import decode_objects, event_line_quality_by_file, json_field_inventory
 from parcelcast.functions.labels import keyed_uniform
 from parcelcast.functions.serving import ServingFeatureParams, serving_distance_proxy
 from parcelcast.functions.timeparse import parse_event_time, time_form, utc_text
@@ -118,22 +119,38 @@ def test_json_line_decoding(spark):
         "WARN consumer lag 353 ms",
         "   ",
         "{}",
+        '{"order_id": "O1"} {"order_id": "O2"}',
+        '{"order_id": "O1"},{"order_id": "O2"}',
+        '{"order_id": "O1"}}',
+        '{"order_id": "O4", "d": {"k": 1, "k": 2}}',
+        '{"order_id": {"k": 1, "k": 2}, "carrier": "UPS"}',
+        '{"order_id": "a \\" b", "notes": "' + "\\\\ x" * 20_000 + '"}',
+        None,
     ]
     df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, line string")
     p = parse_line(F.col("line"))
     out = df.select("i", is_json_object(F.col("line"), p).alias("ok"), p.alias("p"))
     out = out.select("i", "ok", *[c.alias(n) for n, c in event_fields(F.col("p"), F.col("ok")).items()])
     rows = {r.i: r for r in out.collect()}
-    assert [rows[i].ok for i in range(len(lines))] == [True, True, True, True, False, False, False, False, False, False, False, True]
+    valid = [i for i in range(len(lines)) if rows[i].ok]
+    assert valid == [0, 1, 2, 3, 11, 15, 16, 17]
+    assert rows[15].order_id == "O4" and rows[16].carrier == "UPS"
     assert rows[0].customer_zip == "91234" and rows[0].carrier is None and rows[0].weight_kg != rows[0].weight_kg
     assert rows[1].weight_kg is None and rows[1].order_id == "O2"
     assert rows[2].order_id == "O3"
     assert rows[3].weight_kg == float("-inf")
-    kinds = df.where("i = 1").select(F.explode(top_level_fields(F.col("line"))).alias("e")).select(
-        F.col("e.key"), value_kind(F.col("e.value"))).collect()
-    assert [tuple(k) for k in kinds] == [("weight_kg", "string"), ("order_id", "string"), ("x", "array")]
-    dup = df.where("i = 2").select(F.size(top_level_fields(F.col("line")))).first()[0]
-    assert dup == 1
+    # The jobs that read all keys accept the same lines.
+    assert [r.i for r in decode_objects(df).where("is_valid").orderBy("i").collect()] == valid
+    quality = event_line_quality_by_file(df.selectExpr("'f' AS file_name", "i AS line_id", "timestamp'2025-11-01' AS landed_at", "line")).first()
+    assert quality.n_valid == len(valid) and quality.n_blank == 2 and quality.n_repeated == 0
+
+    def kinds(i):
+        return sorted((r.field, r.kind, r.n_lines) for r in json_field_inventory(df.where(F.col("i") == i)).collect())
+
+    assert kinds(0) == [("carrier", "null", 1), ("customer_zip", "number", 1), ("order_id", "string", 1), ("weight_kg", "number", 1)]
+    assert kinds(1) == [("order_id", "string", 1), ("weight_kg", "string", 1), ("x", "array", 1)]
+    assert kinds(2) == [("order_id", "string", 1)]
+    assert kinds(15) == [("d", "object", 1), ("order_id", "string", 1)]
 
 
 def test_schema_inference_on_lines(spark, scratch):

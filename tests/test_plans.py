@@ -22,8 +22,7 @@ def test_zone_chain_has_no_shuffle_or_python(spark, sf_small):
 def test_entry_report_prunes_columns(spark, sf_small):
     plan = _plan(reports.delivery_days_by_carrier_bucket(spark, sf_small))
     assert "ReadSchema: struct<event_id:bigint,customer_zip:string,weight_kg:double,carrier:string,event_time:string>" in plan
-    # one exchange for the aggregate, plus one that spreads a single-split scan
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Exchange") == 1  # the aggregate's own
 
 
 def test_filter_pushes_to_scan(spark, sf_small):

@@ -37,3 +37,14 @@ def test_null_group_key_is_a_group(spark):
     df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 2.0)], "g string, x double")
     rows = {r.g: r for r in exact_quantiles(df, "x", [0.5], ["g"], max_window=1).collect()}
     assert rows[None].p50 == 2.0 and rows[None].n == 2 and rows["a"].p50 == 2.0
+
+
+def test_frequent_value_with_close_neighbours_is_isolated(spark):
+    # 19,900 equal values among 100 others.  Refinement ends only when every window holds one
+    # value or at most max_window rows, so an answer means that the value got a window of its own.
+    values = [5.0] * 19_900 + [5 + (i - 50) / 1e6 for i in range(100)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    probs = [0.001, 0.5, 0.999]
+    out = exact_quantiles(df, "x", probs, max_window=500)
+    row = out.first()
+    assert np.allclose([row[1], row[2], row[3]], np.quantile(values, probs), rtol=0, atol=1e-12)
