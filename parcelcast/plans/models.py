@@ -125,7 +125,11 @@ def train_and_select(spark: SparkSession, labeled: DataFrame, out_dir: str, para
     tr.holdout_split(matrix).write.parquet(run.split_path)
     split = spark.read.parquet(run.split_path)
 
-    train = split.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    # Training passes over these narrow rows hundreds of times, so one shuffle that
+    # deals them evenly to all cores pays off at every size.
+    train = split.where(F.col("split") == "train")
+    train = train.repartition(max(train.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism))
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     n_train = train.count()
     try:
         models = {name: tr.fit_candidate(train, name, params) for name in params.candidates}
