@@ -38,6 +38,8 @@ NOTICES = (
     ("proprietary", "All rights reserved"),
 )
 THRESHOLD = 0.6
+#: Words in a smaller share of the files all weigh as if they were in this share.
+RARE = 1e-4
 #: File names, in lower case and without ending, that hold a folder's licence.
 LICENSE_FILES = ("copying", "licence", "license", "notice")
 _NEWLINE = byte_set("\n")
@@ -49,57 +51,59 @@ def _words(texts: pa.Array) -> tuple[Block, np.ndarray, np.ndarray, np.ndarray]:
     return block, start, owner, block.hashes(start, end)
 
 
-def _vocabulary() -> HashSet:
-    return HashSet(_words(pa.array([text for _, text in NOTICES]))[3])
+def _once(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """True for the first of each owner's equal words."""
+    return ~pd.Series(mix(hashes + mix(owner + 1))).duplicated().to_numpy()
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts each word of the notices occurs; the last row counts texts."""
-    known = _vocabulary()
-    total = np.zeros(len(known.values) + 1, dtype=np.int64)
+    """In how many texts of a block each word occurs."""
     for rows in text_blocks(batches, "text"):
         _, _, owner, hashes = _words(rows.column("text"))
-        at, word = known.find(hashes)
-        pairs = np.unique(owner[at] * len(total) + word)
-        total += np.bincount(pairs % len(total), minlength=len(total))
-        total[-1] += rows.num_rows
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["word", "n"])
+        word, n = np.unique(hashes[_once(hashes, owner)], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
 @dataclass
 class NoticeModel:
-    words: HashSet
-    weight: np.ndarray  # inverse document frequency of each known word
-    other: float  # and of all others
-    notices: np.ndarray  # known words x notices, columns of length 1
-
-    def compare(self, hashes: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    common: HashSet  # all words that are not rare
+    weight: np.ndarray  # their inverse document frequencies
+    rare: float  # and that of all other words
+    words: HashSet  # words of the notices
+    notices: np.ndarray  # these words x notices, columns of length 1
+
+    def weigh(self, hashes: np.ndarray) -> np.ndarray:
+        out = np.full(len(hashes), self.rare)
+        at, word = self.common.find(hashes)
+        out[at] = self.weight[word]
+        return out
+
+    def compare(self, hashes: np.ndarray, weight: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
         """The owners whose words can reach the threshold, and the cosine of each to each
         notice.  A repeated word counts once."""
-        once = ~pd.Series(mix(hashes + mix(owner + 1))).duplicated().to_numpy()
-        hashes, owner = hashes[once], owner[once]
+        once = _once(hashes, owner)
+        hashes, weight, owner = hashes[once], weight[once], owner[once]
         at, word = self.words.find(hashes)
-        length = np.full(len(hashes), self.other**2)
-        length[at] = self.weight[word] ** 2
-        whole = np.bincount(owner, weights=length, minlength=n)
+        whole = np.bincount(owner, weights=weight**2, minlength=n)
         # The cosine is at most the share of the length that is in known words.
-        known = np.bincount(owner[at], weights=length[at], minlength=n)
+        known = np.bincount(owner[at], weights=weight[at] ** 2, minlength=n)
         chosen = np.flatnonzero((known > 0) & (known >= THRESHOLD**2 * whole))
         place = np.full(n, -1)
         place[chosen] = np.arange(len(chosen))
         some = place[owner[at]] >= 0
         dot = np.zeros((len(chosen), self.notices.shape[1]))
-        np.add.at(dot, place[owner[at[some]]], self.notices[word[some]] * self.weight[word[some]][:, None])
+        np.add.at(dot, place[owner[at[some]]], self.notices[word[some]] * weight[at[some]][:, None])
         return chosen, dot / np.sqrt(whole[chosen])[:, None]
 
     def match(self, texts: pa.Array) -> pa.Array:
         """The best notice of each text, by line and as a whole."""
         block, start, owner, hashes = _words(texts)
         lines, _, text = block.spans(_NEWLINE)
+        weight = self.weigh(hashes)
         score = np.zeros((block.n, self.notices.shape[1]))
-        chosen, cosine = self.compare(hashes, np.searchsorted(lines, start, side="right") - 1, len(lines))
+        chosen, cosine = self.compare(hashes, weight, np.searchsorted(lines, start, side="right") - 1, len(lines))
         np.maximum.at(score, text[chosen], cosine)
-        chosen, cosine = self.compare(hashes, owner, block.n)
+        chosen, cosine = self.compare(hashes, weight, owner, block.n)
         np.maximum.at(score, chosen, cosine)
         best = score.argmax(axis=1)
         value = score[np.arange(block.n), best]
@@ -108,19 +112,24 @@ class NoticeModel:
 
 
 def fit_notices(files: DataFrame, text_col: str = "text") -> NoticeModel:
-    """Weigh the notices' words by their frequency in all files."""
-    rows = files.select(F.col(text_col).alias("text")).mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()
-    known = _vocabulary()
-    count = np.zeros(len(known.values) + 1)
-    for row in rows:  # as many as the notices have words
-        count[row["word"]] = row["n"]
-    weight = np.log((1 + count[-1]) / (1 + count[:-1])) + 1
-    other = float(np.log(1 + count[-1]) + 1)
+    """Weigh all words by their frequency in the files.
+
+    Words in fewer than one of 1 / RARE files weigh the same.  So a text's similarity
+    depends on how common its words are, not on the number of files, and the table
+    of weights stays small.
+    """
+    texts = files.count()
+    least = max(RARE * texts, 1)
+    counts = files.select(F.col(text_col).alias("text")).mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    found = counts.where(F.col("n") > least).toArrow()
+    word, n = found["word"].to_numpy().view(np.uint64), found["n"].to_numpy()
     _, _, owner, hashes = _words(pa.array([text for _, text in NOTICES]))
-    _, word = known.find(hashes)
-    notices = np.zeros((len(weight), len(NOTICES)))
-    notices[word, owner] = weight[word]
-    return NoticeModel(known, weight, other, notices / np.linalg.norm(notices, axis=0))
+    words = HashSet(hashes)
+    model = NoticeModel(HashSet(word), np.log((1 + texts) / (1 + n[np.argsort(word)])) + 1, float(np.log((1 + texts) / (1 + least)) + 1), words, np.zeros(0))
+    notices = np.zeros((len(words.values), len(NOTICES)))
+    notices[words.find(hashes)[1], owner] = model.weigh(hashes)
+    model.notices = notices / np.linalg.norm(notices, axis=0)
+    return model
 
 
 def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "text") -> DataFrame:

@@ -147,6 +147,18 @@ def test_licenses_are_matched_and_inherited(spark):
         "a/y.txt": ("MIT", "a/LICENSE"), "z/x.txt": (None, None), "a/own.txt": ("Apache-2.0", "a/own.txt"), None: (None, None), "ab/x.txt": (None, None)}
 
 
+def test_licence_similarity_does_not_depend_on_the_number_of_files(spark):
+    """Everyday words around a notice weigh little, however many files there are."""
+    notice = "This project is released under the MIT License"
+    found = []
+    for n in (1_000, 100_000):
+        text = F.when(F.col("id") % 500 == 0, notice).when(F.col("id") % 5 == 0, "a project of the town").otherwise("this is under the bridge")
+        files = spark.range(n).select(F.col("id").cast("string").alias("path"), text.alias("text"))
+        found.append(license_scan.scan_licenses(files).where("path = '0'").select("license", "similarity").first())
+    assert [r["license"] for r in found] == ["MIT", "MIT"]
+    assert found[0]["similarity"] > 0.9 and abs(found[0]["similarity"] - found[1]["similarity"]) < 0.01
+
+
 def test_quality_of_held_out_documents(spark, sf_medium):
     docs, labels = (spark.read.parquet(os.path.join(sf_medium, f"{t}.parquet")) for t in ("documents", "labels"))
     model = quality_model.fit_quality(docs, labels)
