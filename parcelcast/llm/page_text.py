@@ -45,6 +45,9 @@ ASIDE_WORDS = frozenset(
     "header login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo related "
     "recommended reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 
+#: A container further out with this many times the prose has other parts of the text.
+CLEARLY_MORE = 1.2
+
 
 @dataclass
 class TextBlock:
@@ -129,9 +132,15 @@ def text_blocks_of(page: str) -> list[TextBlock]:
 
 
 def best_path(blocks: list[TextBlock]) -> str:
-    """The container with the most prose.  Text counts fully for the container around it
-    and for half at each step further out; links count against it."""
+    """The container with the main text.
+
+    First the one with the most prose is found.  Text counts fully for the container
+    around it and for half at each step further out; links count against it.  This
+    may be one part of several, so the article or main element around it is taken, or
+    if there is none, the containers further out that hold clearly more prose.
+    """
     score: dict[tuple[str, ...], float] = defaultdict(float)
+    total: dict[tuple[str, ...], int] = defaultdict(int)
     for b in blocks:
         path = b.path
         while path and path[-1].split(".")[0] in ("blockquote", "figure", "li", "ol", "tbody", "td", "tr", "ul"):
@@ -139,7 +148,18 @@ def best_path(blocks: list[TextBlock]) -> str:
         prose = len(b.text) - 2 * b.linked
         for up in range(len(path)):
             score[path[: len(path) - up]] += prose / 2**up
-    return "/".join(max(score, key=lambda p: (score[p], p))) if score else ""
+            total[path[: len(path) - up]] += prose
+    if not score:
+        return ""
+    best = max(score, key=lambda p: (score[p], p))
+    outer = [best[:n] for n in range(len(best), 0, -1)]
+    for path in outer:
+        if path[-1].split(".")[0] in ("article", "main"):
+            return "/".join(path)
+    for path in outer:
+        if total[path] > CLEARLY_MORE * total[best]:
+            best = path
+    return "/".join(best)
 
 
 def main_text(blocks: list[TextBlock], path: str) -> str:

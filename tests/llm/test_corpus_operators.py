@@ -185,6 +185,20 @@ def test_main_text_of_pages(spark):
     assert found == {**expected, 5: ("Just this",), 6: ("",), 7: ("",), 8: ("",)}
 
 
+def own_text(page):
+    blocks = page_text.text_blocks_of(page)
+    return page_text.main_text(blocks, page_text.best_path(blocks))
+
+
+def test_all_parts_of_an_article_are_kept():
+    # Made-up pages whose text lies in containers of different classes.
+    lead, text = "A short lead. " * 3, "Then the long text goes on. " * 20
+    page = f'<body><p>Site name</p><article><h1>Title</h1><div class="lead">{lead}</div><div class="text">{text}</div></article></body>'
+    assert own_text(page) == f"Title {lead}{text}".strip()
+    page = f'<body><p>Site name</p><div class="post"><section class="a">{text}</section><section class="b">{text[:300]}</section></div></body>'
+    assert own_text(page) == f"{text}{text[:300]}".strip()
+
+
 def test_shards_are_whole_and_even(spark, docs, texts, scratch):
     folder = os.path.join(scratch, "shards")
     curve_shards.write_shards(docs.union(docs.where("doc_id = 0")), folder)
