@@ -27,13 +27,14 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
-#: Elements whose content is not text.
-OPAQUE = frozenset("canvas embed head iframe math noscript object script style svg template textarea title video audio".split())
+#: Elements whose content is not text.  The head isn't one: its end tag may be left out,
+#: and all elements with text that it can have are listed.
+OPAQUE = frozenset("canvas iframe math noscript object script style svg template textarea title video audio".split())
 #: Elements that don't end a block of text.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q ruby rt rp s samp small span "
+    "a abbr acronym b bdi bdo big cite code data del dfn em embed font i img ins kbd label mark nobr q ruby rt rp s samp small span "
     "strike strong sub sup time tt u var wbr".split())
-VOID = frozenset("area base br col hr img input link meta param source track wbr".split())
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINERS = frozenset(
     "article aside blockquote body button center details dialog div fieldset figure footer form header html li main menu nav ol "
     "section select table tbody td th tr ul".split())

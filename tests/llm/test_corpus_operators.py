@@ -199,6 +199,13 @@ def test_all_parts_of_an_article_are_kept():
     assert own_text(page) == f"{text}{text[:300]}".strip()
 
 
+def test_pages_without_optional_end_tags_are_read_to_the_end():
+    # Made-up pages.
+    assert own_text('<body><p>Before <embed src="film.swf"> and after</p><p>The end</p></body>') == "Before and after The end"
+    assert own_text('<html><head><meta charset="utf-8"><title>T</title><style>p{}</style><body><p>All of it</p></body></html>') == "All of it"
+    assert own_text("<head><title>T</title><script>x</script><p>All of it</p>") == "All of it"
+
+
 def test_shards_are_whole_and_even(spark, docs, texts, scratch):
     folder = os.path.join(scratch, "shards")
     curve_shards.write_shards(docs.union(docs.where("doc_id = 0")), folder)
