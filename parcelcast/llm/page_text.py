@@ -45,6 +45,14 @@ ASIDE_WORDS = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus footer "
     "header login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo related "
     "recommended reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Last words of names like "sidebar-wrapper" or "related-posts" that say nothing about the content.
+PART_WORDS = frozenset(
+    "area articles bar block body bottom box buttons column container content form icons inner item items left link links list main "
+    "outer panel posts primary right row secondary section slot title top unit widget wrap wrapper".split())
+#: Words of names that tell what is beside or in a container, as in "with-sidebar".
+STATE_WORDS = frozenset("after and before has hide is no not show with without".split())
+#: What can be longer than the main text of its page.
+LONG_ASIDES = frozenset("comment comments consent cookie cookies disqus replies reply respond".split())
 
 #: A container further out with this many times the prose has other parts of the text.
 CLEARLY_MORE = 1.2
@@ -57,33 +65,83 @@ class TextBlock:
     linked: int  # characters inside links
 
 
-def _container(tag: str, attributes: str, inside: tuple[str, ...]) -> tuple[str, bool]:
-    """A container's generalised name, and whether it can't hold main text."""
-    words, name = [], tag
+@dataclass(eq=False)
+class Container:
+    tag: str
+    name: str  # generalised: the tag and its classes without numbers
+    aside: bool  # can't hold main text
+    marked: str  # the listed word in its class, id or role, which may be wrong
+    prose: int = 0  # characters outside links
+
+
+def _mark(name: str) -> str:
+    """The listed word that a class, id or role is about, or an empty string.
+
+    That is the last word, as in "site-footer", but for words like "wrapper":
+    "related-work" is about work, and "with-sidebar" is about something else.
+    """
+    words = [w for w in re.split(r"[^a-z]+", name) if w]
+    if not STATE_WORDS.isdisjoint(words):
+        return ""
+    while len(words) > 1 and words[-1] in PART_WORDS:
+        words.pop()
+    return words[-1] if words and words[-1] in ASIDE_WORDS else ""
+
+
+def _container(tag: str, attributes: str, inside: list[Container]) -> Container:
+    marks, name = [], tag
     for kind, value in _NAMES.findall(attributes):
         value = value.strip("\"'").lower()
-        words += re.split(r"[^a-z]+", value)
+        marks += filter(None, map(_mark, value.split()))
         if kind.lower() == "class":
             name += "".join(f".{c}" for c in sorted(set(re.sub(r"[0-9]+", "", value).split())))
     # The header of an article has its title; a page's header doesn't.
-    header = tag == "header" and not any(p.split(".")[0] in ("article", "main") for p in inside)
-    marked = tag not in ("html", "body", "article", "main") and not ASIDE_WORDS.isdisjoint(words)
-    return name, tag in ASIDE or header or marked or bool(_HIDDEN.search(attributes))
+    header = tag == "header" and not any(c.tag in ("article", "main") for c in inside)
+    if tag in ("html", "body", "article", "main"):
+        marks = []
+    marks.sort(key=LONG_ASIDES.__contains__)
+    return Container(tag, name, tag in ASIDE or header or bool(_HIDDEN.search(attributes)), marks[-1] if marks else "")
+
+
+def _unmark(found: list[tuple[TextBlock, list[Container]]]) -> None:
+    """Take back the marks of containers around the article or main element with the most
+    prose, and of those with most of the page's prose.  The latter stay marked if the
+    page has an article without them, as a footer can be longer than a short article."""
+    total, plain, article, around = 0, 0, None, []
+    for block, inside in found:
+        prose = len(block.text) - block.linked
+        for c in inside:
+            c.prose += prose
+        total += prose * all(c.marked not in LONG_ASIDES for c in inside)
+        plain += prose * (not any(c.marked for c in inside) and any(c.tag in ("article", "main") for c in inside))
+    for _, inside in found:
+        at = next((i for i, c in enumerate(inside) if c.tag in ("article", "main")), None)
+        # Each comment can be an article, too.
+        if at is not None and (article is None or inside[at].prose > article.prose) and all(c.marked not in LONG_ASIDES for c in inside[:at]):
+            article, around = inside[at], inside[:at]
+    for c in around:
+        c.marked = ""
+    if 10 * plain > total:
+        return
+    for _, inside in found:
+        for c in inside:
+            if c.marked not in LONG_ASIDES and 2 * c.prose > total:
+                c.marked = ""
 
 
 def text_blocks_of(page: str) -> list[TextBlock]:
     """The page's blocks of text outside of menus, notices and the like, in order.
     White space is single and character references are decoded."""
-    blocks: list[TextBlock] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, name, can't hold main text
+    found: list[tuple[TextBlock, list[Container]]] = []
+    stack: list[Container] = []
     parts: list[str] = []
     at, opaque, links, linked = 0, "", 0, 0
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
-        if text and not any(s[2] for s in stack):
-            blocks.append(TextBlock(tuple(s[1] for s in stack), text, linked))
+        if text and not any(c.aside for c in stack):
+            found.append((TextBlock(tuple(c.name for c in stack), text, linked), stack.copy()))
         parts.clear()
         linked = 0
 
@@ -118,18 +176,18 @@ def text_blocks_of(page: str) -> list[TextBlock]:
             end_block()
             if tag in CONTAINERS and closing:
                 for i in range(len(stack) - 1, -1, -1):
-                    if stack[i][0] == tag:
+                    if stack[i].tag == tag:
                         del stack[i:]
                         break
             elif tag in CONTAINERS and tag not in VOID:
-                if tag in ("li", "td", "th", "tr") and stack and stack[-1][0] == tag:
+                if tag in ("li", "td", "th", "tr") and stack and stack[-1].tag == tag:
                     stack.pop()  # its end tag may be left out
-                name, aside = _container(tag, m[3], tuple(s[1] for s in stack))
-                stack.append((tag, name, aside))
+                stack.append(_container(tag, m[3], stack))
     if not opaque:
         parts.append(page[at:])
         end_block()
-    return blocks
+    _unmark(found)
+    return [block for block, inside in found if not any(c.marked for c in inside)]
 
 
 def best_path(blocks: list[TextBlock]) -> str:

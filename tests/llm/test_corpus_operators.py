@@ -206,6 +206,18 @@ def test_pages_without_optional_end_tags_are_read_to_the_end():
     assert own_text("<head><title>T</title><script>x</script><p>All of it</p>") == "All of it"
 
 
+def test_marked_containers_with_the_main_text_are_kept():
+    # Made-up pages.
+    text, other = "The long text goes on. " * 20, "Some more words. " * 9
+    for start in ('div id="content" class="with-sidebar"', 'div class="elementor-widget-container"', 'div class="sidebar"', 'div class="content-sidebar-wrap"'):
+        assert own_text(f'<body><{start}><p>{text}</p></div><div class="comments"><p>{text * 2}</p></div></body>') == text.strip()
+        assert own_text(f'<body><{start}><article><p>{other}</p></article></div><div class="site-footer"><p>Not this</p></div></body>') == other.strip()
+    assert own_text(f'<body><article><p>{other}</p></article><div class="site-footer"><p>{text}</p></div></body>') == other.strip()
+    page = '<article><p>{}</p><section class="related-work"><p>{}</p></section><div class="{}"><p>{}</p></div></article>'
+    for aside in ("related-posts", "sidebar", "mw-navigation", "td-footer-wrapper", "comments-area", "widget"):
+        assert own_text(page.format(text, other, aside, "Not this")) == (text + other).strip()
+
+
 def test_shards_are_whole_and_even(spark, docs, texts, scratch):
     folder = os.path.join(scratch, "shards")
     curve_shards.write_shards(docs.union(docs.where("doc_id = 0")), folder)
