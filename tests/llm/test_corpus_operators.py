@@ -159,6 +159,24 @@ def test_licence_similarity_does_not_depend_on_the_number_of_files(spark):
     assert found[0]["similarity"] > 0.9 and abs(found[0]["similarity"] - found[1]["similarity"]) < 0.01
 
 
+def test_versions_and_full_texts_of_licences(spark):
+    full = {file.stem: file.read_text() for file in license_scan.TEXTS.glob("*.txt")}
+    header = ("/*\n * Copyright Ann Lee\n *\n * This {} is free software; you can redistribute it and/or modify it\n * under the terms of the GNU {}General Public License\n"
+              " * as published by the Free Software Foundation; either\n * version {} of the License, or (at your option) any later version.\n *\n */\n\nint main() { return 0; }\n")
+    header = header.replace("{ return 0; }", "{{ return 0; }}")
+    texts = {
+        **{name: [f"Copyright 2020 Ann Lee\n\n{text}"] for name, text in full.items()},
+        "GPL-2.0-or-later": [header.format("program", "", "2")], "LGPL-2.1-or-later": [header.format("library", "Lesser ", "2.1")],
+        "AGPL-3.0-or-later": [header.format("program", "Affero ", "3")], "GPL-1.0-or-later": ["This work is licensed under the GNU General Public License"],
+        "AGPL-3.0-only": [full["GPL-3.0-only"].replace("GNU GENERAL", "GNU AFFERO GENERAL", 1)], "CC-BY-SA-3.0": ["Licensed under CC BY-SA 3.0"],
+    }
+    texts["GPL-2.0-only"].append("This work is licensed under the GNU General Public License, version 2")
+    texts["GPL-3.0-only"].append("This work is licensed under version 3 of the GNU General Public License.")
+    rows = [(f"{i}/{name}", text) for name, some in texts.items() for i, text in enumerate(some)]
+    found = rows_of(license_scan.scan_licenses(spark.createDataFrame(rows, "path string, text string")).select("path", "license"))
+    assert found == {path: (path[2:],) for path, _ in rows}
+
+
 def test_quality_of_held_out_documents(spark, sf_medium):
     docs, labels = (spark.read.parquet(os.path.join(sf_medium, f"{t}.parquet")) for t in ("documents", "labels"))
     model = quality_model.fit_quality(docs, labels)
