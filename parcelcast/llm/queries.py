@@ -85,8 +85,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of each document in freshly written shards of equal row counts."""
     folder = new_run_dir(spark, "shards")
-    write_shards(read_table(spark, data_dir, "documents"), folder)
-    return read_shards(spark, folder, N_SHARDS).select(
+    write_shards(read_table(spark, data_dir, "documents"), folder, N_SHARDS)
+    return read_shards(spark, folder).select(
         "doc_id", F.col("row_bytes").alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 

@@ -238,12 +238,14 @@ def test_marked_containers_with_the_main_text_are_kept():
 
 def test_shards_are_whole_and_even(spark, docs, texts, scratch):
     folder = os.path.join(scratch, "shards")
-    curve_shards.write_shards(docs.union(docs.where("doc_id = 0")), folder)
-    rows = curve_shards.read_shards(spark, folder, 7).collect()
+    curve_shards.write_shards(docs.union(docs.where("doc_id = 0")), folder, 7)
+    rows = curve_shards.read_shards(spark, folder).collect()
     assert sorted(r["doc_id"] for r in rows) == sorted([*texts, 0])
     assert all(r["text"] == texts[r["doc_id"]] and r["row_bytes"] == 8 + len((r["text"] or "").encode()) for r in rows)
     slots = [sorted(r["slot"] for r in rows if r["shard"] == s) for s in range(7)]
     assert all(s == list(range(len(s))) for s in slots) and max(map(len, slots)) - min(map(len, slots)) <= 1
+    files = [set(curve_shards.read_shards(spark, folder).where(F.col("shard") == s).select(F.input_file_name()).distinct().toPandas().iloc[:, 0]) for s in range(7)]
+    assert all(files) and len(set.union(*files)) == sum(map(len, files))  # no file has rows of two shards
 
 
 def test_neighbours_on_the_curve_touch():
@@ -267,14 +269,14 @@ def test_empty_tables(spark, docs, scratch):
     none, model = docs.limit(0), tokenizer_file("piece_bpe_32k.model")
     bench = none.select(F.col("doc_id").alias("item_id"), "text")
     token_files.write_tokens(none, os.path.join(scratch, "t"), tokenizer_file("word_bpe_49k.json"), 2)
-    curve_shards.write_shards(none, os.path.join(scratch, "s"))
+    curve_shards.write_shards(none, os.path.join(scratch, "s"), 5)
     results = [
         line_quality.clean_lines(none), ngram_join.similar_texts(none), personal_data.find_personal_data(none, personal_data.fit_spans(none)),
         piece_sampling.encode_sampled(none, model), token_files.read_tokens(spark, os.path.join(scratch, "t")),
         license_scan.scan_licenses(none.withColumn("path", F.lit("a/b"))),
         quality_model.score_quality(none, quality_model.fit_quality(none, none.withColumn("quality", F.lit(1)))),
         page_text.extract_pages(none.select("doc_id", F.col("text").alias("url"), F.col("text").alias("html"))),
-        curve_shards.read_shards(spark, os.path.join(scratch, "s"), 5), benchmark_overlap.measure_overlap(none, bench),
+        curve_shards.read_shards(spark, os.path.join(scratch, "s")), benchmark_overlap.measure_overlap(none, bench),
     ]
     assert [r.count() for r in results] == [0] * len(results)
     assert benchmark_overlap.measure_overlap(docs, bench).where("overlap.n_hit > 0").count() == 0
