@@ -6,8 +6,8 @@ and draws each piece in proportion to the paths through it, which draws whole
 segmentations from their exact distribution.  Draws are hashes of the row's key and the
 place in its text, so a row always gets the same segmentation, wherever it is processed.
 
-Lattices are built for all distinct words of a block at once, on arrays.  They end at
-spaces: a piece may begin with one but not run across one.  Characters without a piece
+Lattices are built for all distinct words of a block at once, on arrays.  They end
+before spaces: a piece may begin with spaces, or be a run of them, but not run across one.  Characters without a piece
 become byte pieces, so decoding returns every text exactly.
 """
 
@@ -60,7 +60,7 @@ class Pieces:
                 single[value], text[i] = i, bytes([value])
             elif not (vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_unused(i)):
                 text[i] = piece.replace(_SPACE, " ").encode()
-                if _SPACE not in piece[1:]:
+                if _SPACE not in piece.lstrip(_SPACE):
                     usable.append(i)
         rank = np.argsort(np.argsort([-vocabulary.get_score(i) for i in range(n)], kind="stable"))
         cost = -sharpness * np.log(rank + 2.0)
@@ -121,8 +121,10 @@ def sample_pieces(texts: pa.Array, keys: np.ndarray, pieces: Pieces) -> tuple[np
     """Piece ids of all texts in a row, and how many each text has.  keys: one 64-bit
     seed per text."""
     block = Block(pc.binary_join_element_wise(pa.scalar("", pa.large_string()), pc.fill_null(texts.cast(pa.large_string()), ""), pa.scalar(" ", pa.large_string())))
-    # Words end before spaces, and where a letter meets punctuation.
+    # Words end before runs of spaces, and where a letter meets punctuation.
     begins = block.bytes == 32
+    begins[1:] &= block.bytes[:-1] != 32
+    begins[block.offsets[:-1]] = True
     begins[letter_edges(block.bytes, pieces.marks)] = True
     start = np.flatnonzero(begins)
     end = np.append(start[1:], len(block.bytes))

@@ -92,10 +92,11 @@ def test_sampled_pieces_decode_exactly_and_repeat(spark, docs, texts):
     assert {i: t for i, (t,) in decoded.items()} == texts
 
 
-def test_segmentations_follow_their_exact_distribution():
+@pytest.mark.parametrize("word", [" under", "    if"])
+def test_segmentations_follow_their_exact_distribution(word):
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
         pieces = piece_sampling.Pieces.load(f.read(), 0.5)
-    word, n, usable = " under", 20_000, set(pieces.ids.tolist())
+    n, usable = 20_000, set(pieces.ids.tolist())
     cost = {t.as_py().decode(): (i, pieces.cost[i]) for i, t in enumerate(pieces.text) if i in usable and t.as_py().decode() in word}
 
     def paths(at):
@@ -111,6 +112,7 @@ def test_segmentations_follow_their_exact_distribution():
     ids, size = piece_sampling.sample_pieces(pa.array([word[1:]] * n), mix(np.arange(n)), pieces)
     drawn = Counter(tuple(x.tolist()) for x in np.split(ids, np.cumsum(size)[:-1]))
     assert len(exact) > 5 and set(drawn) <= set(exact)
+    assert ("  " in word) == any(pieces.text[i].as_py() == b"  " for path in drawn for i in path)
     for path, weight in exact.items():
         share = weight / total
         assert abs(drawn[path] / n - share) < 5 * (share * (1 - share) / n) ** 0.5 + 1e-3
