@@ -32,7 +32,7 @@ _NOT_SPACE = re.compile(r"(?<!\S)[^\s@]*+@\S*")
 CANDIDATES = {
     "local_phone": re.compile(r"(?<![\w+.-])\(?[0-9]{3,5}\)?[ ./-]?[0-9]{3,4}[ .-][0-9]{3,4}(?![\w-])"),
     "account": re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
-    "access_key": re.compile(r"(?<![\w/+-])(?=[\w/+-]{0,60}[0-9])[A-Za-z][\w/+-]{19,}(?![\w/+-])|(?<![\w/+-])[0-9][\w/+-]{19,}(?![\w/+-])"),
+    "access_key": re.compile(r"(?<![\w/+-])[A-Za-z0-9][\w/+-]{19,}+"),
 }
 CUES = {
     "local_phone": ("call", "cell", "fax", "mobile", "phone", "tel", "telephone"),
@@ -61,7 +61,7 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
     if "@" in text:
         for word in _NOT_SPACE.finditer(text):  # no address holds white space
             found += [(m.start(), 0, m.end()) for m in EMAIL.finditer(text, *word.span())]
-    found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(len(p := part.lstrip("0")) < 4 and int(p or 0) < 256 for part in m[0].split("."))]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 12 and 12 <= len(digits := re.sub("[ -]", "", m[0])) <= 19 and _luhn(digits):
             found.append((m.start(), 2, m.end()))
@@ -72,14 +72,16 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
 
 def _candidates(text: str) -> list[tuple[int, int, int, int]]:
     """(start, candidate number, end, code) outside the fixed spans."""
-    taken, found = fixed_spans(text), []
+    taken, found = bytearray(len(text)), []
+    for start, _, end in fixed_spans(text):
+        taken[start:end] = bytes([1]) * (end - start)
     for number, (kind, pattern) in enumerate(CANDIDATES.items()):
         for m in pattern.finditer(text):
             start, end = m.span()
-            if any(a < end and start < b for a, _, b in taken):
-                continue
             span = m[0]
             digits = sum(map(str.isdigit, span))
+            if not digits or taken.find(1, start, end) >= 0:
+                continue
             variety = len(set(span)) / len(span)
             words = re.findall(r"[a-z]+", text[max(0, start - 40) : start].lower())[-3:]
             before, after = text[max(0, start - 2) : start], text[end : end + 1]
@@ -94,7 +96,7 @@ def _candidates(text: str) -> list[tuple[int, int, int, int]]:
                 2 if kind != "access_key" else int(variety > 0.3 and digits >= 4),
             )
             features = (min(3, len(span) // 12), min(3, 4 * digits // len(span)), min(3, int(4 * variety)))
-            taken.append((start, len(KINDS) + number, end))
+            taken[start:end] = bytes([1]) * (end - start)
             found.append((start, number, end, int(np.ravel_multi_index((number, *votes, *features), _SIZES))))
     return found
 

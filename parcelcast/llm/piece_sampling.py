@@ -17,7 +17,6 @@ import functools
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -129,7 +128,7 @@ def sample_pieces(texts: pa.Array, keys: np.ndarray, pieces: Pieces) -> tuple[np
     start = np.flatnonzero(begins)
     end = np.append(start[1:], len(block.bytes))
     owner = np.searchsorted(block.offsets, start, side="right") - 1
-    which, words = pd.factorize(block.hashes(start, end))
+    which, words = block.distinct(start, end)
     first = np.zeros(len(words), dtype=np.int64)
     first[which[::-1]] = start[::-1]
     last = np.zeros(len(words), dtype=np.int64)

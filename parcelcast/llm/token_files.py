@@ -15,9 +15,9 @@ from __future__ import annotations
 import functools
 import os
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -55,16 +55,14 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.known = np.zeros(0, np.uint64)
+        self.known: dict[bytes, int] = {}
         self.start, self.size, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
-    def _learn(self, block: Block, hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
-        total = np.concatenate([[0], np.cumsum(LETTERS[block.bytes])])
-        plain = total[end] - total[start] == end - start
-        data = block.bytes.tobytes()
-        words = [data[a:b].decode() for a, b in zip(start.tolist(), end.tolist())]
+    def _learn(self, new: list[bytes]) -> None:
         # Words of plain letters go through many at a time; marked token ends part them.
-        several = [w for w, p in zip(words, plain.tolist()) if p]
+        plain = [w for w in new if w.isalpha()]
+        other = [w for w in new if not w.isalpha()]
+        several = [w.decode() for w in plain]
         joined = [" ".join(several[i : i + 256]) for i in range(0, len(several), 256)]
         ids = self._ids(joined)[0]
         stops = np.flatnonzero(self.ends_word[ids]) + 1
@@ -72,13 +70,13 @@ class WordTokenizer:
             ids, size = self._ids(several)
         else:
             size = np.diff(stops, prepend=0)
-        other_ids, other_size = self._ids([w for w, p in zip(words, plain.tolist()) if not p])
-        known = np.concatenate([self.known, hashes[plain], hashes[~plain]])
-        size, ids = np.concatenate([size, other_size]), np.concatenate([ids, other_ids])
-        order = np.argsort(known)
-        self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(size) - size])[order]
-        self.size = np.concatenate([self.size, size])[order]
-        self.known, self.ids = known[order], np.concatenate([self.ids, ids])
+        other_ids, other_size = self._ids([w.decode() for w in other])
+        self._remember([*plain, *other], np.concatenate([ids, other_ids]), np.concatenate([size, other_size]))
+
+    def _remember(self, words: list[bytes], ids: np.ndarray, size: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(size) - size])
+        self.size, self.ids = np.concatenate([self.size, size]), np.concatenate([self.ids, ids])
 
     def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -96,21 +94,25 @@ class WordTokenizer:
         begins[cut], ends[cut] = True, True
         start, end = np.flatnonzero(begins), np.flatnonzero(ends)
         owner = np.searchsorted(block.offsets, start, side="right") - 1
-        which, words = pd.factorize(block.hashes(start, end))
-        first = np.zeros(len(words), dtype=np.int64)
-        first[which[::-1]] = np.arange(len(which))[::-1]
+        ids, size = self.look_up(block, start, end)
+        return ids, np.bincount(owner, weights=size, minlength=block.n).astype(np.int64)
+
+    def look_up(self, block: Block, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of some words of a block in a row, and how many each word has."""
+        which, words = block.distinct(start, end)
         if len(self.known) + len(words) > REMEMBERED_WORDS:
             self._forget()
-        at = np.searchsorted(self.known, words)
-        new = at == len(self.known)
-        new[~new] = self.known[at[~new]] != words[~new]
-        if new.any():
-            self._learn(block, words[new], start[first[new]], end[first[new]])
-        at = np.searchsorted(self.known, words)[which]
+        words = words.to_pylist()
+        at = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        if len(unknown := np.flatnonzero(at < 0)):
+            new = [words[i] for i in unknown.tolist()]
+            self._learn(new)
+            at[unknown] = np.fromiter(map(self.known.__getitem__, new), np.int64, len(new))
+        at = at[which]
         size = self.size[at]
         ends = np.cumsum(size)
         ids = self.ids[np.repeat(self.start[at] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
-        return ids, np.bincount(owner, weights=size, minlength=block.n).astype(np.int64)
+        return ids, size
 
 
 @functools.lru_cache(maxsize=2)

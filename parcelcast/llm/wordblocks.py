@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 
 BLOCK_BYTES = 4 << 20
 
-# Odd multiplier that is 5 modulo 8, which keeps powers of it far apart in
-# every bit, and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+
+# Spans are hashed as polynomials modulo a prime.  Modulo a power of two, some regular
+# texts would collide whatever the base is.
+_PRIME = (1 << 61) - 1
+_POINT = _BASE % _PRIME
+# Powers are summed in parts of so many bits, so that the sums of a block don't overflow.
+_PART_BITS = 21
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -31,23 +35,45 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+def _reduce(x: np.ndarray) -> np.ndarray:
+    """Any 64-bit integers modulo the prime."""
+    p = np.uint64(_PRIME)
+    x = (x & p) + (x >> np.uint64(61))
+    return np.minimum(x, x - p)  # x - p wraps to a large number where x is below p
+
+
+def _times(x: np.ndarray, y: np.ndarray | np.uint64) -> np.ndarray:
+    """Products modulo the prime, from halves of 30 and 31 bits."""
+    half, low, quarter = np.uint64(31), np.uint64((1 << 31) - 1), np.uint64(30)
+    xh, xl, yh, yl = x >> half, x & low, y >> half, y & low
+    middle = xh * yl + xl * yh
+    # No term reaches 2 ** 62, and their sum stays below 2 ** 64.
+    return _reduce(np.uint64(2) * xh * yh + (middle >> quarter) + ((middle & (low >> np.uint64(1))) << half) + xl * yl)
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, dtype=np.uint64)
-    out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+    out = np.ones(n, dtype=np.uint64)
+    done = 1
+    while done < n:
+        out[done : 2 * done] = _times(out[: min(done, n - done)], np.uint64(pow(base, done, _PRIME)))
+        done *= 2
+    return out
+
+
+def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the point in parts, and its inverse powers."""
+    up, mask = _powers(_POINT, n), np.uint64((1 << _PART_BITS) - 1)
+    parts = np.stack([(up >> np.uint64(i * _PART_BITS)) & mask for i in range(3)])
+    return parts, _powers(pow(_POINT, -1, _PRIME), n)
 
 
-_cache: dict[str, np.ndarray] = {"up": _powers(_BASE, 1 << 16), "down": _powers(_INVERSE, 1 << 16)}
+_cache = {"tables": _tables(1 << 16)}
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_cache["up"]) < n:
-        size = 1 << (n - 1).bit_length()
-        _cache["up"], _cache["down"] = _powers(_BASE, size), _powers(_INVERSE, size)
-    return _cache["up"], _cache["down"]
+    if _cache["tables"][0].shape[1] < n:
+        _cache["tables"] = _tables(1 << (n - 1).bit_length())
+    return _cache["tables"]
 
 
 def byte_set(chars: str | bytes) -> np.ndarray:
@@ -118,9 +144,27 @@ class Block:
         block and process."""
         up, down = _power_tables(len(self.bytes) + 1)
         if self._sums is None:
-            self._sums = np.zeros(len(self.bytes) + 1, dtype=np.uint64)
-            np.cumsum(_BYTE_VALUES[self.bytes] * up[: len(self.bytes)], out=self._sums[1:])
-        return mix((self._sums[end] - self._sums[start]) * down[start])
+            value = self.bytes.astype(np.uint64) + np.uint64(1)
+            self._sums = np.zeros((3, len(self.bytes) + 1), dtype=np.uint64)
+            for powers, sums in zip(up, self._sums):
+                np.cumsum(value * powers[: len(value)], out=sums[1:])
+        total = np.zeros(len(start), dtype=np.uint64)
+        for i, sums in enumerate(self._sums):
+            part, shift = _reduce(sums[end] - sums[start]), np.uint64(i * _PART_BITS)
+            total = _reduce(total + (((part << shift) & np.uint64(_PRIME)) | (part >> (np.uint64(61) - shift))))
+        return mix(_times(total, down[start]))
+
+    def distinct(self, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """The place of each span's text among the distinct texts, and these, compared
+        byte by byte.  Spans are in order, not empty, and don't overlap."""
+        change = np.zeros(len(self.bytes) + 1, dtype=np.int8)
+        change[start] += 1
+        change[end] -= 1
+        inside = np.cumsum(change[:-1], dtype=np.int8).view(bool)
+        offsets = np.concatenate([[0], np.cumsum(end - start)])
+        spans = pa.Array.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(self.bytes[inside])])
+        found = spans.dictionary_encode()
+        return found.indices.to_numpy(), found.dictionary
 
 
 def windows(values: np.ndarray, owner: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,8 @@
 """The operators' results stated in plain Python, one text at a time."""
 
 import hashlib
+import math
+import operator
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -66,7 +68,7 @@ def personal_spans(text):
     text, found = text or "", []
     kinds = (
         (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s, d: True),
-        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s, d: all(int(p) <= 255 for p in s.split("."))),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s, d: all(int(p.lstrip("0")[:4] or 0) <= 255 for p in s.split("."))),
         (r"[0-9]([\x20-]?[0-9])+", lambda s, d: 12 <= len(d) <= 19 and _luhn(d)),
         (r"\+[0-9][\x20().0-9-]+[0-9]", lambda s, d: 9 <= len(d) <= 15),
     )
@@ -101,3 +103,36 @@ def digest(parts):
 
 def ids_checksum(ids):
     return zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids))
+
+
+def opening_tree(conversations):
+    """Rows of the tree of openings of {conversation id: [(role, text), ...]}."""
+    members = defaultdict(list)
+    for c, turns in conversations.items():
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(c)
+    children = Counter(node[:-1] for node in members if node)
+    leaves, saved = Counter(), Counter()
+    for node, some in members.items():
+        words = len(WORD.findall(node[-1][1])) if node else 0
+        for depth in range(len(node) + 1):
+            leaves[node[:depth]] += not children[node]
+            saved[node[:depth]] += (len(some) - 1) * words
+    return {
+        (min(some), len(node), min(members[node[:-1]]) if node else None, len(some), children[node], leaves[node], saved[node],
+         digest(str(c) for c in sorted(some) if len(conversations[c]) == len(node)))
+        for node, some in members.items()}
+
+
+def hard_negatives(rows, is_anchor, scale=256):
+    """Rows of hard negatives from [(id, label, vector)] without missing values."""
+    scaled = [(i, label, [math.floor(scale * x) for x in vector]) for i, label, vector in rows]
+    out = set()
+    for anchor, label, vector in scaled:
+        if not is_anchor(anchor):
+            continue
+        scored = sorted((-sum(map(operator.mul, vector, other)), i, of) for i, of, other in scaled if i != anchor)
+        for high, positive, _ in [s for s in scored if s[2] == label][:5]:
+            hard = [s for s in scored if s[2] != label and 80 * -high <= 100 * -s[0] <= 100 * -high][:5]
+            out |= {(anchor, positive, rank, i, -high, -score) for rank, (score, i, _) in enumerate(hard, 1)}
+    return out

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -72,6 +73,32 @@ def test_addresses_in_long_runs_without_spaces():
     assert personal_data.fixed_spans(text) == plain.personal_spans(text)
 
 
+def test_addresses_with_many_zeros_and_many_numbers():
+    # Made-up texts: parts of an address may have any number of leading zeros.
+    for text in ("x" + "0" * 5000 + ".0.0.1", "0" * 5000 + "10.0.0.1", "0" * 5000 + "256.0.0.1"):
+        assert personal_data.fixed_spans(text) == plain.personal_spans(text)
+    start = time.monotonic()
+    assert len(personal_data._candidates("call 030 555-0123, " * 100_000)) == 100_000
+    assert time.monotonic() - start < 30
+
+
+def test_words_that_collide_modulo_powers_of_two(spark, scratch):
+    """Two texts without a common word, whose polynomial hashes are equal modulo 2 ** 64."""
+    one, other = ("".join(letters[bin(i).count("1") & 1] for i in range(1024)) for letters in ("ab", "ba"))
+    df = spark.createDataFrame([(1, one), (2, other), (3, f"{one}\n{other}")], "doc_id long, text string").coalesce(1)
+    texts = rows_of(df)
+    assert rows_of(line_quality.clean_lines(df).select("doc_id", "lines.n_dup_lines")) == {1: (0,), 2: (0,), 3: (0,)}
+    assert {i: r[1] for i, r in rows_of(ngram_join.similar_texts(df)).items()} == {1: 1, 2: 2, 3: 3}
+    items = spark.createDataFrame([(7, one)], "item_id long, text string")
+    assert {i: n for i, (n,) in rows_of(benchmark_overlap.measure_overlap(df, items).select("doc_id", "overlap.n_hit")).items()} == {1: 1, 2: 0, 3: 1}
+    assert all(lossless for lossless, in rows_of(piece_sampling.encode_sampled(df, tokenizer_file("piece_bpe_32k.model")).select("doc_id", "pieces.lossless")).values())
+    file, folder = tokenizer_file("word_bpe_49k.json"), os.path.join(scratch, "tokens")
+    token_files.write_tokens(df, folder, file, 2)
+    tokenizer = Tokenizer.from_file(file)
+    assert {i: c for i, (c,) in rows_of(token_files.read_tokens(spark, folder).select("doc_id", F.crc32("ids"))).items()} == {
+        i: plain.ids_checksum([*tokenizer.encode(t, add_special_tokens=False).ids, 2]) for i, (t,) in texts.items()}
+
+
 def test_announced_secrets_are_found(spark):
     """The model learns from votes alone that announced keys are personal data (made up here)."""
     rng = random.Random(3)
