@@ -19,6 +19,7 @@ from parcelcast.llm.page_text import extract_pages
 from parcelcast.llm.personal_data import KINDS, find_personal_data, fit_spans
 from parcelcast.llm.piece_sampling import encode_sampled
 from parcelcast.llm.quality_model import THRESHOLD, fit_quality, held_out, score_quality
+from parcelcast.llm.sequence_packing import pack_sequences
 from parcelcast.llm.token_files import read_tokens, write_tokens
 from parcelcast.sources.tables import read_table
 from parcelcast.sources.zones import new_run_dir
@@ -98,3 +99,8 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_overlap(docs, read_table(spark, data_dir, "benchmark")).select(
         "doc_id", "overlap.n_words", "overlap.n_hit", F.size(found).cast("long").alias("n_items"),
         F.sha2(F.array_join(found, ","), 256).alias("items_sha256"), "overlap.contaminated")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of each document's pieces in training sequences of 1024 tokens."""
+    return pack_sequences(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), END_ID)
