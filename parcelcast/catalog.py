@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelcast.plans import lines, model_jobs, reports, requests, streams, zones
+from parcelcast.plans import lines, model_jobs, reports, requests, retraining, streams, zones
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -17,6 +17,7 @@ JOBS: dict[str, Job] = {
     "build_labeled_dataset": zones.build_labeled_dataset,
     "complete_events": zones.complete_events,
     "dedupe_shipment_events": zones.dedupe_shipment_events,
+    "curate_events": zones.curate_events,
     "clean_landed_lines": zones.clean_landed_lines,
     # landed lines
     "parse_event_lines": lines.parse_event_lines,
@@ -64,6 +65,9 @@ JOBS: dict[str, Job] = {
     "score_shipments_serving": requests.score_shipments_serving,
     "feature_set_prediction_gap": requests.feature_set_prediction_gap,
     "predicted_days_by_segment": requests.predicted_days_by_segment,
+    "compare_carriers": requests.compare_carriers,
+    "explain_predictions": requests.explain_predictions,
+    "input_drift_by_week": requests.input_drift_by_week,
     # model
     "model_input_matrix": model_jobs.model_input_matrix,
     "holdout_split": model_jobs.holdout_split,
@@ -76,8 +80,12 @@ JOBS: dict[str, Job] = {
     "holdout_error_by_segment": model_jobs.holdout_error_by_segment,
     "model_roundtrip": model_jobs.model_roundtrip,
     "model_drift_by_week": model_jobs.model_drift_by_week,
+    "retrain_weekly": retraining.retrain_weekly,
+    "check_past_predictions": retraining.check_past_predictions,
     # streams
     "land_event_stream": streams.land_event_stream,
+    "clean_raw_zone": streams.clean_raw_zone,
+    "repair_raw_zone": streams.repair_raw_zone,
     "refresh_zones_incremental": streams.refresh_zones_incremental,
     "stream_landed_counts": streams.stream_landed_counts,
     "latest_event_per_order": streams.latest_event_per_order,

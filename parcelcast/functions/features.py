@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parcelcast.config import TrainingFeatureParams
 from parcelcast.functions.text import strip_ws
 
-_ZIP_DIGITS = r"^[0-9]+(\.[0-9]+)?\z"
+_ZIP_DIGITS = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -24,17 +24,19 @@ def weight_bucket(weight: Column | str, p: TrainingFeatureParams = TrainingFeatu
 
 
 def zip_number(zip_text: Column | str) -> Column:
-    """The ZIP as a long: trimmed digits with an optional '.digits' fraction dropped.
+    """The ZIP as a long: trimmed digits with an optional sign, an optional '.digits'
+    fraction dropped.
 
-    Any other text (signs, letters, ZIP+4, empty) gives NULL, never an error.
+    Any other text (letters, ZIP+4, empty) gives NULL, never an error.
     """
     z = strip_ws(_col(zip_text))
-    return F.when(z.rlike(_ZIP_DIGITS), F.regexp_extract(z, r"^([0-9]+)", 1).try_cast("long"))
+    return F.when(z.rlike(_ZIP_DIGITS), F.regexp_extract(z, r"^([+-]?[0-9]+)", 1).try_cast("long"))
 
 
 def distance_proxy(zip_text: Column | str, p: TrainingFeatureParams = TrainingFeatureParams()) -> Column:
     """|ZIP - origin| as INT; NULL when the ZIP is unreadable or out of INT range."""
-    return F.abs(zip_number(zip_text) - F.lit(p.distance_origin)).try_cast("int")
+    number, limit = zip_number(zip_text), 2**32  # beyond it, the difference could overflow
+    return F.when(number.between(-limit, limit), F.abs(number - F.lit(p.distance_origin))).try_cast("int")
 
 
 def heavy_flag(weight: Column | str, p: TrainingFeatureParams = TrainingFeatureParams()) -> Column:

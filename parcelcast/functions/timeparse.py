@@ -68,6 +68,11 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(epoch_micros(ts) / F.lit(_US_PER_DAY)).cast("int"))
 
 
+def utc_week(ts: Column | str) -> Column:
+    """Monday of an instant's week in UTC."""
+    return F.next_day(F.date_sub(utc_date(ts), 7), "Mon")
+
+
 def utc_hour(ts: Column | str) -> Column:
     """Hour of day (0..23) of an instant in UTC."""
     return F.pmod(F.floor(epoch_micros(ts) / F.lit(_US_PER_HOUR)), F.lit(24)).cast("int")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelcast.config import EVENT_FIELDS, KNOWN_CARRIERS, KNOWN_WAREHOUSES, CleaningDefaults
@@ -75,3 +75,38 @@ def dedupe_events(raw: DataFrame, key: str = "event_id") -> DataFrame:
     was redelivered very many times collapses before the shuffle.
     """
     return raw.dropDuplicates([key])
+
+
+def standard_name(text: str, known: Sequence[str]) -> Column:
+    """A warehouse or carrier in its standard spelling (no outer spaces, A-Z in upper case,
+    underscores for inner spaces); NULL if it isn't a known one."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    name = F.translate(strip_ws(F.col(text)), letters + " ", letters.upper() + "_")
+    return F.when(name.isin(*known), name)
+
+
+def standard_zip(text: str) -> Column:
+    """The five digits of a ZIP or ZIP+4; NULL for other text and for the default 00000."""
+    digits = F.regexp_extract(strip_ws(F.col(text)), r"^([0-9]{5})(-[0-9]{4})?\z", 1)
+    return F.when(~digits.isin("", CleaningDefaults().customer_zip), digits)
+
+
+def curate_events(raw: DataFrame) -> DataFrame:
+    """One row per event with standard values, and the values as sent in `sent`.
+
+    A value that can't be read is NULL, and reject_reason names the first such column;
+    it is NULL for usable events.  A missing order doesn't make an event unusable.
+    """
+    weight = F.col("weight_kg")
+    values = {
+        "warehouse": standard_name("warehouse", KNOWN_WAREHOUSES),
+        "carrier": standard_name("carrier", KNOWN_CARRIERS),
+        "customer_zip": standard_zip("customer_zip"),
+        "weight_kg": F.when((weight > 0) & (weight < float("inf")), weight),
+        "event_ts": parse_event_time("event_time"),
+    }
+    sent = F.struct("warehouse", "customer_zip", "weight_kg", "carrier", "event_time").alias("sent")
+    read = dedupe_events(raw).select("event_id", "order_id", "landed_at", sent, *[c.alias(n) for n, c in values.items()])
+    reason = F.coalesce(*[F.when(F.col(c).isNull(), F.lit(c)) for c in values])
+    return read.select(
+        "event_id", "order_id", "warehouse", "customer_zip", "weight_kg", "carrier", "event_ts", "landed_at", reason.alias("reject_reason"), "sent")

@@ -18,8 +18,8 @@ timed AS (
                 || CASE WHEN tz_text IN ('', 'Z') THEN '+00:00' ELSE tz_text END
               AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
     END AS event_ts,
-    CASE WHEN regexp_full_match(zip_text, '[0-9]+([.][0-9]+)?')
-         THEN TRY_CAST(abs(TRY_CAST(regexp_extract(zip_text, '^([0-9]+)', 1) AS BIGINT) - 95000) AS INTEGER)
+    CASE WHEN regexp_full_match(zip_text, '[+-]?[0-9]+([.][0-9]+)?')
+         THEN TRY_CAST(abs(TRY_CAST(regexp_extract(zip_text, '^([+-]?[0-9]+)', 1) AS BIGINT) - 95000) AS INTEGER)
     END AS distance_proxy
   FROM timed_p
 )

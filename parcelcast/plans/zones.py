@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelcast.operators import cleaning, lines
 from parcelcast.plans import inputs
@@ -55,3 +56,18 @@ def clean_landed_lines(spark: SparkSession, data_dir: str, zone_root: str | None
     root = zone_root or new_run_dir(spark, "clean_landed_lines")
     write_zone(lines.clean_landed_lines(inputs.event_lines(spark, data_dir)), root, "processed")
     return read_zone(spark, root, "processed")
+
+
+def curate_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validated events, one row each, written in one pass: usable ones under
+    status=accepted, the others with their reason and the values as sent under
+    status=quarantine."""
+    out = out_dir or os.path.join(new_run_dir(spark, "curate_events"), "events")
+    curated = cleaning.curate_events(inputs.raw_events(spark, data_dir))
+    accepted = F.col("reject_reason").isNull()
+    (
+        curated.withColumn("sent", F.when(~accepted, F.col("sent")))
+        .withColumn("status", F.when(accepted, "accepted").otherwise("quarantine"))
+        .write.partitionBy("status").parquet(out)
+    )
+    return spark.read.parquet(out).drop("sent", "status")

@@ -66,3 +66,29 @@ def content_version(spark: SparkSession, path: str) -> str:
     row = files.select(F.xxhash64("path", "length", "modificationTime").alias("h"), "length").agg(
         F.count("*").alias("n"), F.sum("length").alias("size"), F.bit_xor("h").alias("h")).first()
     return f"{row.n}:{row.size}:{row.h}"
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it doesn't exist."""
+    fs, p = _fs_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file; an existing one is an error."""
+    fs, p = _fs_path(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    fs, p = _fs_path(spark, path)
+    source = fs.open(p)
+    try:
+        return bytes(source.readAllBytes()).decode()
+    finally:
+        source.close()

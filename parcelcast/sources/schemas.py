@@ -47,3 +47,17 @@ SCORE_REQUESTS_SCHEMA = T.StructType(
         T.StructField("event_time", T.StringType()),
     ]
 )
+
+# State table of each order's latest event.
+LATEST_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.StringType()),
+        T.StructField("event_id", T.LongType()),
+        T.StructField("warehouse", T.StringType()),
+        T.StructField("customer_zip", T.StringType()),
+        T.StructField("weight_kg", T.DoubleType()),
+        T.StructField("carrier", T.StringType()),
+        T.StructField("event_ts", T.TimestampType()),
+        T.StructField("landed_at", T.TimestampType()),
+    ]
+)

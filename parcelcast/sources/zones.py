@@ -1,6 +1,6 @@
 """Storage zones (processed, analytics, model) and the job work folder.
 
-Zones are unpartitioned Parquet folders.  Job outputs live under the shared
+Zones are unpartitioned Parquet tables, replaced as a whole.  Job outputs live under the shared
 folder the cluster names in spark.checkpoint.dir, so every executor can
 reach them and lineage can be cut by writing and re-reading a table.
 """
@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelcast.sources.versions import latest_version, new_data_folder, publish_version
+
 log = logging.getLogger(__name__)
 
 ZONES = ("raw", "processed", "analytics", "model")
@@ -53,13 +55,23 @@ def zone_path(root: str, zone: str) -> str:
 
 
 def write_zone(df: DataFrame, root: str, zone: str) -> str:
-    """Replace a whole zone with unpartitioned Parquet and return its path."""
-    path = zone_path(root, zone)
-    df.write.mode("overwrite").parquet(path)
+    """Replace a whole zone with unpartitioned Parquet and return the path of its data.
+
+    Until all rows are written, and if that fails, readers get the old zone; `df` may
+    itself read it.
+    """
+    folder = zone_path(root, zone)
+    name, path = new_data_folder(folder)
+    df.write.parquet(path)
+    publish_version(df.sparkSession, folder, {"data": name})
     return path
 
 
 def read_zone(spark: SparkSession, root: str, zone: str) -> DataFrame:
     """Parquet scan of a zone on any Hadoop-compatible file system."""
-    return spark.read.parquet(zone_path(root, zone))
+    folder = zone_path(root, zone)
+    version = latest_version(spark, folder)
+    if version is None:
+        raise FileNotFoundError(f"no zone was written to {folder}")
+    return spark.read.parquet(os.path.join(folder, version["data"]))
 

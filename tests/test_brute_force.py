@@ -169,11 +169,9 @@ def test_zip_rules_match_python_on_generated_text(spark):
 
     def train(t):
         s = t.strip(" \t\n\r\f\v")
-        if not re.fullmatch(r"[0-9]+(\.[0-9]+)?", s, re.ASCII):
+        if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", s, re.ASCII):
             return None
         n = int(s.split(".")[0])
-        if n >= 2**63:
-            return None
         d = abs(n - 95000)
         return d if d < 2**31 else None
 
@@ -234,7 +232,7 @@ def test_label_matches_python_on_raw_rows(spark, sf_small):
     def expected(r):
         zip_text = r.customer_zip if r.customer_zip is not None else "00000"
         s = zip_text.strip(" \t\n\r\f\v")
-        if not re.fullmatch(r"[0-9]+(\.[0-9]+)?", s, re.ASCII):
+        if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", s, re.ASCII):
             return None
         d = abs(int(s.split(".")[0]) - 95000)
         if d >= 2**31:

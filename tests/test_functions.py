@@ -66,7 +66,7 @@ def test_time_forms(spark):
 
 def test_zip_parsing(spark):
     cases = {"95123": 123, " 95000 ": 0, "12.7": 94988, "00000": 95000, "95123-4567": None, "9O210": None,
-             "-5": None, "N/A": None, "": None, "950000000000000": None, "1" * 30: None}
+             "-5": 95005, "+95123": 123, "-9223372036854775808": None, "N/A": None, "": None, "950000000000000": None, "1" * 30: None}
     assert _one(spark, list(cases), distance_proxy) == list(cases.values())
     serving = {"95123": 23, "-5": 95, "+123": 23, "-123": 77, "7": 7, "-05": 95, "1" * 30: 11, "12a": None}
     assert _one(spark, list(serving), serving_distance_proxy) == list(serving.values())
