@@ -56,8 +56,9 @@ RESERVED = (("proprietary", "All rights reserved"),)
 THRESHOLD = 0.6
 #: Words in a smaller share of the files all weigh as if they were in this share.
 RARE = 1e-4
-#: File names, in lower case and without ending, that hold a folder's licence.
-LICENSE_FILES = ("copying", "licence", "license", "notice")
+#: Files whose names start or end with such a word, as LICENSE-MIT and UNLICENSE do, hold a
+#: folder's licence.  Names are in lower case and without ending.
+LICENSE_FILES = r"^(?:copying|licence|license|notice)(?![a-z])|(?:copying|licence|license|notice)$"
 _NEWLINE = byte_set("\n")
 
 #: Versions and clauses may stand so many bytes after the words that match.
@@ -221,9 +222,10 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     model = fit_notices(files, text_col)
     folder = F.regexp_extract(path_col, r"^(.*)/[^/]*$", 1)
     name = F.lower(F.regexp_extract(path_col, r"([^/.]*)[^/]*$", 1))
-    found = files.withColumn("_own", text_function(model.match, "license string, similarity double")(text_col)).withColumn("_folder", folder)
+    match = lambda some: some.withColumn("_own", text_function(model.match, "license string, similarity double")(text_col)).withColumn("_folder", folder)
+    found = match(files)
     licensed = (
-        found.where(name.isin(*LICENSE_FILES) & F.col("_own")["license"].isNotNull() & F.col(path_col).isNotNull())
+        match(files.where(name.rlike(LICENSE_FILES))).where(F.col("_own")["license"].isNotNull())
         .groupBy(F.col("_folder").alias("_parent")).agg(F.min(F.struct(F.col(path_col).alias("path"), F.col("_own")["license"].alias("license"))).alias("_given"))
     )
     # Folders, not files, look for their parents: there are far fewer of them.

@@ -136,6 +136,8 @@ def _shared(table: pa.Table) -> pa.Table:
     first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
     count = np.diff(np.concatenate([first, [len(grams)]]))
     several = count > 1
+    if several.sum() > 1 << _PLACE_BITS:
+        raise ValueError(f"{several.sum()} shared n-grams in one bucket; their numbers have {_PLACE_BITS} bits")
     number = (np.minimum(count, (1 << _COUNT_BITS) - 1) << (_PLACE_BITS + _BUCKET_BITS)) | (bucket << _PLACE_BITS)
     number |= np.cumsum(several) - 1
     keep = np.repeat(several, count)

@@ -24,8 +24,8 @@ from parcelcast.sources.zones import new_run_dir
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>"
     r"|<(/?)([A-Za-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+|[^>]*)>", re.S)
-_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none")
 
 #: Elements whose content is not text.  The head isn't one: its end tag may be left out,
 #: and all elements with text that it can have are listed.
@@ -38,8 +38,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 CONTAINERS = frozenset(
     "article aside blockquote body button center details dialog div fieldset figure footer form header html li main menu nav ol "
     "section select table tbody td th tr ul".split())
-#: Containers that never hold main text.
-ASIDE = frozenset("aside button dialog footer form menu nav select".split())
+#: Containers that never hold main text.  Some frameworks put a whole page into a form, so
+#: a form only counts as marked.
+ASIDE = frozenset("aside button dialog footer menu nav select".split())
 #: Words in class, id and role that mark such containers.
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus footer "
@@ -70,7 +71,7 @@ class Container:
     tag: str
     name: str  # generalised: the tag and its classes without numbers
     aside: bool  # can't hold main text
-    marked: str  # the listed word in its class, id or role, which may be wrong
+    marked: str  # the listed word in its class, id or role, "form" or "hidden"; it may be wrong
     prose: int = 0  # characters outside links
 
 
@@ -90,17 +91,20 @@ def _mark(name: str) -> str:
 
 def _container(tag: str, attributes: str, inside: list[Container]) -> Container:
     marks, name = [], tag
-    for kind, value in _NAMES.findall(attributes):
-        value = value.strip("\"'").lower()
-        marks += filter(None, map(_mark, value.split()))
-        if kind.lower() == "class":
-            name += "".join(f".{c}" for c in sorted(set(re.sub(r"[0-9]+", "", value).split())))
+    given = {kind.lower(): value.strip("\"'").lower() for kind, value in reversed(_ATTRIBUTE.findall(attributes))}
+    for kind in ("class", "id", "role"):
+        marks += filter(None, map(_mark, given.get(kind, "").split()))
+    name += "".join(f".{c}" for c in sorted(set(re.sub(r"[0-9]+", "", given.get("class", "")).split())))
     # The header of an article has its title; a page's header doesn't.
     header = tag == "header" and not any(c.tag in ("article", "main") for c in inside)
     if tag in ("html", "body", "article", "main"):
         marks = []
+    if tag == "form":
+        marks.append("form")
+    if "hidden" in given or given.get("aria-hidden") == "true" or _NOT_SHOWN.search(given.get("style", "")):
+        marks.append("hidden")
     marks.sort(key=LONG_ASIDES.__contains__)
-    return Container(tag, name, tag in ASIDE or header or bool(_HIDDEN.search(attributes)), marks[-1] if marks else "")
+    return Container(tag, name, tag in ASIDE or header, marks[-1] if marks else "")
 
 
 def _unmark(found: list[tuple[TextBlock, list[Container]]]) -> None:

@@ -168,12 +168,16 @@ def test_licenses_are_matched_and_inherited(spark):
     rows = [
         ("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.txt", "nothing here"), ("a/b/LICENSE.md", "Licensed under CC BY 4.0"),
         ("a/y.txt", None), ("z/x.txt", ""), ("a/own.txt", "text\nLicensed under the Apache License, Version 2.0.\nmore"), (None, "no path"), ("ab/x.txt", "no parent"),
+        ("r/LICENSE-MIT", "Released under the MIT License."), ("r/src/x.rs", "fn main() {}"), ("u/UNLICENSE.txt", "Licensed under CC BY 4.0"), ("u/x", ""),
+        ("n/noticeable.txt", "Released under the MIT License."), ("n/x", ""),
     ]
     df = spark.createDataFrame(rows, "path string, text string").withColumn("license", F.lit("old"))
     found = rows_of(license_scan.scan_licenses(df).select("path", "license", "license_from"))
     assert found == {
         "a/LICENSE": ("MIT", "a/LICENSE"), "a/b/c/x.txt": ("CC-BY-4.0", "a/b/LICENSE.md"), "a/b/LICENSE.md": ("CC-BY-4.0", "a/b/LICENSE.md"),
-        "a/y.txt": ("MIT", "a/LICENSE"), "z/x.txt": (None, None), "a/own.txt": ("Apache-2.0", "a/own.txt"), None: (None, None), "ab/x.txt": (None, None)}
+        "a/y.txt": ("MIT", "a/LICENSE"), "z/x.txt": (None, None), "a/own.txt": ("Apache-2.0", "a/own.txt"), None: (None, None), "ab/x.txt": (None, None),
+        "r/LICENSE-MIT": ("MIT", "r/LICENSE-MIT"), "r/src/x.rs": ("MIT", "r/LICENSE-MIT"), "u/UNLICENSE.txt": ("CC-BY-4.0", "u/UNLICENSE.txt"),
+        "u/x": ("CC-BY-4.0", "u/UNLICENSE.txt"), "n/noticeable.txt": ("MIT", "n/noticeable.txt"), "n/x": (None, None)}
 
 
 def test_licence_similarity_does_not_depend_on_the_number_of_files(spark):
@@ -265,6 +269,19 @@ def test_marked_containers_with_the_main_text_are_kept():
         assert own_text(page.format(text, other, aside, "Not this")) == (text + other).strip()
 
 
+def test_articles_in_forms_and_with_misleading_attributes_are_read():
+    # Made-up pages.
+    text, other = "The long text goes on. " * 20, "Some more words. "
+    form = f'<body><form id="aspnetForm" action="./"><input type="hidden" name="state"><div class="page"><p>{text}</p></div><form><p>{other}</p></form></form></body>'
+    assert text.strip() in own_text(form)
+    for attributes in ('data-title="The hidden truth"', 'class="prose hidden lg:block"', 'data-state=hidden'):
+        assert own_text(f"<body><article {attributes}><p>{text}</p></article></body>") == text.strip()
+    for attributes in ('data-role="comment"', "data-id='sidebar'", 'aria-hidden="false"'):
+        assert own_text(f"<body><article><p>{text}</p><div {attributes}><p>{other}</p></div></article></body>") == (text + other).strip()
+    for start in ("div hidden", "div style='color: red; display: none'", "section aria-hidden=true", 'form action="/search"'):
+        assert own_text(f"<body><article><p>{text}</p><{start}><p>{other}</p></{start.split()[0]}></article></body>") == text.strip()
+
+
 def test_shards_are_whole_and_even(spark, docs, texts, scratch):
     folder = os.path.join(scratch, "shards")
     curve_shards.write_shards(docs.union(docs.where("doc_id = 0")), folder, 7)
