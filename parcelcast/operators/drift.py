@@ -6,10 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from parcelcast.config import MODEL_FEATURES
-from parcelcast.operators.quantiles import materialize
+from parcelcast.operators.totals import running_totals
 
 #: Inputs whose values are codes without an order.
 CODE_FEATURES = ("carrier_encoded", "warehouse_encoded")
@@ -21,24 +20,6 @@ def long_form(rows: DataFrame, keys: Sequence[str] = (), features: Sequence[str]
     return rows.select(*keys, F.inline(pairs)).groupBy(*keys, "feature", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
-def running_totals(counts: DataFrame, keys: Sequence[str], order: str = "value", n: str = "n") -> DataFrame:
-    """`counts` with `upto`, the sum of n over the rows of the same keys up to and with each
-    row, and `total`, that over all of them.
-
-    Rows are dealt by range over all tasks.  Each part adds up its own rows, and the parts'
-    sums, few per key, tell where it starts, so that no task needs all rows of a key."""
-    parts = materialize(
-        counts.repartitionByRange(*keys, order).withColumn("_part", F.spark_partition_id()), "parts")
-    sums = parts.groupBy(*keys, "_part").agg(F.sum(n).alias("_sum"))
-    of_key = Window.partitionBy(*keys)
-    starts = sums.select(
-        *keys, "_part", F.coalesce(F.sum("_sum").over(of_key.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"),
-        F.sum("_sum").over(of_key).alias("total"))
-    inside = Window.partitionBy(*keys, "_part").orderBy(order)
-    return parts.withColumn("upto", F.sum(n).over(inside)).join(starts, [*keys, "_part"]).withColumn(
-        "upto", F.col("upto") + F.col("_start")).drop("_part", "_start")
-
-
 def drift_by_group(training: DataFrame, rows: DataFrame, key: str, codes: Sequence[str] = CODE_FEATURES) -> DataFrame:
     """Per group of `rows` and model input: n_requests, and drift, the distance between the
     input's distributions in the group and in `training`.

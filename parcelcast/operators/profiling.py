@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from parcelcast.functions.timeparse import utc_text
 from parcelcast.operators.quantiles import exact_quantiles, materialize
+from parcelcast.operators.totals import running_totals
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 _FLOATING = (T.FloatType, T.DoubleType)
@@ -192,9 +193,8 @@ def encoding_pairs(df: DataFrame, pairs: Sequence[tuple[str, str, str]]) -> Data
 def ranked_value_counts(df: DataFrame, col: str) -> DataFrame:
     """Frequencies of non-NULL values, most frequent first, ties by value; rank 1, 2, 3..."""
     counts = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-    # The window runs over the aggregated counts: one row per distinct value.
-    w = Window.orderBy(F.desc("n"), F.asc("value"))
-    return counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    placed = counts.withColumns({"_place": F.struct(-F.col("n"), "value"), "_one": F.lit(1)})
+    return running_totals(placed, [], order="_place", n="_one").select("value", "n", F.col("upto").cast("int").alias("rank"))
 
 
 def value_distribution(df: DataFrame, col: str) -> DataFrame:

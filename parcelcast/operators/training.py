@@ -12,7 +12,7 @@ from dataclasses import replace
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -34,12 +34,15 @@ def complete_input_condition(cols: Sequence[str] = (*MODEL_FEATURES, TARGET)):
     return cond
 
 
-def model_input_matrix(labeled: DataFrame, keep: Sequence[str] = ("event_id",)) -> DataFrame:
+def model_input_matrix(labeled: DataFrame, keep: Sequence[str] = ("event_id",), seen: Observation | None = None) -> DataFrame:
     """Rows whose eight inputs and label are neither NULL nor NaN, as doubles.
 
-    No scaling or one-hot encoding; repeated rows stay repeated.
+    No scaling or one-hot encoding; repeated rows stay repeated.  `seen` takes n_input
+    and n_kept, the rows before and after, once the result is computed.
     """
     typed = labeled.select(*keep, *[c.alias(n) for n, c in model_input_columns(labeled).items()])
+    if seen is not None:
+        typed = typed.observe(seen, F.count(F.lit(1)).alias("n_input"), F.count_if(complete_input_condition()).alias("n_kept"))
     return typed.where(complete_input_condition())
 
 

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from parcelcast.config import LabelParams, ModelParams, SplitParams, TrainingFeatureParams
@@ -114,16 +114,16 @@ def train_and_select(spark: SparkSession, labeled: DataFrame, out_dir: str, para
     and save the selected model (fitted on training rows only)."""
     run = TrainingRun(out_dir)
     shared_root(spark)  # tree training checkpoints its node cache there
-    report = tr.input_drop_report(labeled)
-    report.write.parquet(run.report_path)
-    r = spark.read.parquet(run.report_path).first()
-    log.info("model inputs: %d rows, %d kept, %d dropped for missing values", r.n_input, r.n_kept, r.n_dropped)
-
-    matrix = tr.model_input_matrix(labeled, keep=("event_id", "carrier", "weight_bucket", "event_date"))
+    seen = Observation()
+    matrix = tr.model_input_matrix(labeled, keep=("event_id", "carrier", "weight_bucket", "event_date"), seen=seen)
     # Writing the split cuts the lineage back to the raw zone and gives every
     # later job (and a restarted one) exactly the same rows.
     tr.holdout_split(matrix).write.parquet(run.split_path)
     split = spark.read.parquet(run.split_path)
+    n_input, n_kept = seen.get["n_input"], seen.get["n_kept"]
+    log.info("model inputs: %d rows, %d kept, %d dropped for missing values", n_input, n_kept, n_input - n_kept)
+    report = spark.createDataFrame([(n_input, n_kept, n_input - n_kept)], "n_input long, n_kept long, n_dropped long")
+    report.coalesce(1).write.parquet(run.report_path)
 
     # Training passes over these narrow rows hundreds of times, so one shuffle that
     # deals them evenly to all cores pays off at every size.

@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelcast.config import MODEL_FEATURES, TARGET
-from parcelcast.operators.drift import CODE_FEATURES, drift_by_group, running_totals
+from parcelcast.operators.drift import CODE_FEATURES, drift_by_group
 from parcelcast.operators.followup import next_event
 from parcelcast.operators.least_squares import grouped_moments
+from parcelcast.operators.totals import running_totals
 from parcelcast.plans import retraining
 
 T0 = dt.datetime(2025, 11, 3)
