@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 
@@ -63,7 +63,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the point in parts, and its inverse powers."""
     up, mask = _powers(_POINT, n), np.uint64((1 << _PART_BITS) - 1)
-    parts = np.stack([(up >> np.uint64(i * _PART_BITS)) & mask for i in range(3)])
+    parts = np.stack([((up >> np.uint64(i * _PART_BITS)) & mask).astype(np.uint32) for i in range(3)])
     return parts, _powers(pow(_POINT, -1, _PRIME), n)
 
 
@@ -144,10 +144,10 @@ class Block:
         block and process."""
         up, down = _power_tables(len(self.bytes) + 1)
         if self._sums is None:
-            value = self.bytes.astype(np.uint64) + np.uint64(1)
+            value = self.bytes.astype(np.uint32) + np.uint32(1)  # products stay below 2 ** 30
             self._sums = np.zeros((3, len(self.bytes) + 1), dtype=np.uint64)
             for powers, sums in zip(up, self._sums):
-                np.cumsum(value * powers[: len(value)], out=sums[1:])
+                np.cumsum(value * powers[: len(value)], dtype=np.uint64, out=sums[1:])
         total = np.zeros(len(start), dtype=np.uint64)
         for i, sums in enumerate(self._sums):
             part, shift = _reduce(sums[end] - sums[start]), np.uint64(i * _PART_BITS)
