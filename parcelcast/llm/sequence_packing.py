@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelcast.llm.token_files import WordTokenizer
+from parcelcast.llm.token_files import ENCODED_BYTES, WordTokenizer
 from parcelcast.llm.wordblocks import WHITE_SPACE, Block, byte_set, text_blocks
 from parcelcast.sources.zones import new_run_dir
 
@@ -90,7 +90,7 @@ def _cut(definition: str, end_id: int, capacity: int):
     """Pieces of each document, with their rank among the task's pieces of their length."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64)
-        for rows in text_blocks(batches, "text"):
+        for rows in text_blocks(batches, "text", ENCODED_BYTES):
             ids, size = _tokenizer(definition).encode(rows.column("text"))
             ids = np.insert(ids, np.cumsum(size), end_id).astype("<u4")
             size = size + 1

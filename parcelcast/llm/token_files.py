@@ -30,6 +30,8 @@ CODE_BITS = 18
 CHECKPOINT_IDS = 512
 #: Distinct words whose ids a task remembers before it starts afresh.
 REMEMBERED_WORDS = 1 << 21
+#: Texts encoded together; more of them look up each common word less often.
+ENCODED_BYTES = 4 << 20
 
 
 # Marks that never belong to one token with a letter; the others occur in
@@ -129,7 +131,7 @@ def _encoded(rows: pa.RecordBatch, definition: str, end_id: int) -> tuple[np.nda
 def _count(definition: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
-        for rows in text_blocks(batches, "text"):
+        for rows in text_blocks(batches, "text", ENCODED_BYTES):
             now = np.bincount(_encoded(rows, definition, end_id)[0], minlength=len(total))
             now[: len(total)] += total
             total = now
@@ -211,7 +213,7 @@ class HuffmanCode:
 def _write(definition: str, end_id: int, code: HuffmanCode):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
-        for rows in text_blocks(batches, "text"):
+        for rows in text_blocks(batches, "text", ENCODED_BYTES):
             ids, size = _encoded(rows, definition, end_id)
             stream, checkpoints = code.encode(ids)
             yield pa.RecordBatch.from_arrays([
