@@ -28,7 +28,7 @@ _SPACE = "▁"
 #: Log probability of a byte piece.
 BYTE_COST = -12.0
 #: Texts are handled in blocks of this many bytes.
-SAMPLING_BYTES = 2 << 20
+SAMPLING_BYTES = 1 << 19
 
 
 @dataclass
