@@ -67,6 +67,7 @@ JOBS: dict[str, Job] = {
     "predicted_days_by_segment": requests.predicted_days_by_segment,
     "compare_carriers": requests.compare_carriers,
     "explain_predictions": requests.explain_predictions,
+    "predict_delivery_range": requests.predict_delivery_range,
     "input_drift_by_week": requests.input_drift_by_week,
     # model
     "model_input_matrix": model_jobs.model_input_matrix,
