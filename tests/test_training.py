@@ -1,6 +1,8 @@
 """Model fitting, metrics, selection and persistence."""
 
+import json
 import os
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from parcelcast.config import MODEL_FEATURES, TARGET, ModelParams
 from parcelcast.operators import training as tr
 from parcelcast.plans.inputs import labeled_events
+from parcelcast.sources.models import write_metrics
 
 
 def _split(spark, sf_small):
@@ -90,3 +93,45 @@ def test_metrics_agree_with_regression_evaluator(spark):
     for metric in ("mae", "rmse", "r2"):
         theirs = RegressionEvaluator(labelCol="y", predictionCol="p", metricName=metric).evaluate(df)
         assert abs(getattr(ours, metric) - theirs) <= 1e-9 * max(1.0, abs(theirs)), metric
+
+
+def test_written_metrics_hold_every_model_by_metric(spark, scratch):
+    board = spark.createDataFrame(
+        [("linear_regression", 0.25, 0.5, 0.75), ("decision_tree", 2.0, 3.0, -1.5)], "model string, mae double, rmse double, r2 double")
+    folder = write_metrics(board, os.path.join(scratch, "metrics"))
+    lines = [line for part in Path(folder).glob("part-*") for line in part.read_text().splitlines()]
+    assert [json.loads(line) for line in lines] == [{
+        "MAE": {"linear_regression": 0.25, "decision_tree": 2.0},
+        "RMSE": {"linear_regression": 0.5, "decision_tree": 3.0},
+        "R2": {"linear_regression": 0.75, "decision_tree": -1.5},
+    }]
+
+
+def _steps(spark):
+    """512 rows whose label has one value for each combination of the first seven inputs."""
+    rows = [(*[float(i >> b & 1) for b in range(7)], float(i % 3), float(sum((i >> b & 1) * 3**b for b in range(7)))) for i in range(512)]
+    return spark.createDataFrame(rows, ", ".join(f"{c} double" for c in (*MODEL_FEATURES, TARGET)))
+
+
+def test_tree_splits_on_the_largest_steps_down_to_its_depth(spark):
+    """Six levels tell the six largest steps apart, so a leaf predicts the mean over the smallest one."""
+    df = _steps(spark)
+    model = tr.fit_tree(df)
+    tree = model.stages[-1]
+    assert (tree.depth, tree.numNodes) == (6, 127)
+    smallest = F.col(MODEL_FEATURES[0])
+    wrong = tr.predict(model, df).where(F.abs(F.col("prediction") - (F.col(TARGET) - smallest + 0.5)) > 1e-9)
+    assert wrong.count() == 0
+
+
+def test_forest_predicts_the_mean_of_its_trees(spark):
+    params = ModelParams(forest_trees=5)
+    df = _steps(spark)
+    model = tr.fit_forest(df, params)
+    forest = model.stages[-1]
+    assert forest.getNumTrees == 5 and max(t.depth for t in forest.trees) <= params.forest_max_depth
+    assert len({t.toDebugString.split("\n", 1)[1] for t in forest.trees}) > 1  # each has a sample of its own
+    rows = model.stages[0].transform(df).limit(20).collect()
+    for row in rows:
+        mean = np.mean([t.predict(row["features"]) for t in forest.trees])
+        assert abs(forest.predict(row["features"]) - mean) < 1e-9
