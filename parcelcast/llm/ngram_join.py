@@ -39,8 +39,8 @@ from parcelcast.sources.zones import new_run_dir
 
 #: N-grams counted together in one group of postings.
 BUCKET_NGRAMS = 1_000_000
-#: Classes of one group that meet in one task.
-BLOCK_CLASSES = 1024
+#: Classes, and n-grams of classes, in one block of a group; two blocks meet in one task.
+BLOCK_CLASSES, BLOCK_NGRAMS = 1024, 2_000_000
 # A shared n-gram's number holds, from the top: how many texts have it, its
 # bucket, its place in the bucket.  Numbers thus sort from rare to common.
 _PLACE_BITS, _BUCKET_BITS, _COUNT_BITS = 24, 16, 23
@@ -271,18 +271,18 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # Near copies share most of their prefixes.  Every n-gram joins the group of the lowest
     # n-gram found beside it, so that a class is sent to few groups and not to one for each
     # n-gram of its prefix.
-    prefix = candidates.select("id", F.col("grams")[0].alias("lowest"), F.explode(F.slice("grams", F.lit(1), F.col("open"))).alias("gram"))
+    prefix = candidates.select("id", F.size("grams").alias("held"), F.col("grams")[0].alias("lowest"), F.explode(F.slice("grams", F.lit(1), F.col("open"))).alias("gram"))
     lists = prefix.groupBy("gram").agg(F.count("*").alias("length"), F.min("lowest").alias("group")).where("length > 1")
-    grouped = stored(prefix.join(lists, "gram").groupBy("id").agg(F.collect_list(F.struct("group", "gram")).alias("joint")), "grouped")
-    members = grouped.select("id", F.explode(F.array_distinct("joint.group")).alias("group"))
-    blocks = F.ceil(F.col("length") / BLOCK_CLASSES).cast("int")
+    grouped = stored(prefix.join(lists, "gram").groupBy("id", "held").agg(F.collect_list(F.struct("group", "gram")).alias("joint")), "grouped")
+    members = grouped.select("id", "held", F.explode(F.array_distinct("joint.group")).alias("group"))
+    blocks = F.ceil(F.greatest(F.col("length") / BLOCK_CLASSES, F.col("total") / BLOCK_NGRAMS)).cast("int")
     of_groups = lambda chosen: F.transform(F.filter("joint", chosen), lambda j: j["gram"])
     met = (
-        members.join(members.groupBy("group").agg(F.count("*").alias("length")), "group")
+        members.join(members.groupBy("group").agg(F.count("*").alias("length"), F.sum("held").alias("total")), "group")
         .withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select("id", "group", "own", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
-        .join(candidates.drop("open").join(grouped, "id"), "id")
+        .join(candidates.drop("open").join(grouped.drop("held"), "id"), "id")
         .withColumn("here", of_groups(lambda j: j["group"] == F.col("group")))
         .withColumn("before", of_groups(lambda j: j["group"] < F.col("group"))).drop("joint")
     )

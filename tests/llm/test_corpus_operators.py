@@ -42,9 +42,10 @@ def test_similar_texts_match_all_pairs(docs, texts, width, percent):
     assert rows_of(ngram_join.similar_texts(docs, width=width, percent=percent)) == plain.similar(texts, width, percent)
 
 
-def test_long_posting_lists_meet_in_blocks(spark, monkeypatch):
-    """Many near copies that all share n-grams, in blocks of three."""
-    monkeypatch.setattr(ngram_join, "BLOCK_CLASSES", 3)
+@pytest.mark.parametrize("bound, size", [("BLOCK_CLASSES", 3), ("BLOCK_NGRAMS", 200)])
+def test_long_posting_lists_meet_in_blocks(spark, monkeypatch, bound, size):
+    """Many near copies that all share n-grams, in blocks of about three."""
+    monkeypatch.setattr(ngram_join, bound, size)
     common = [f"w{i}" for i in range(60)]
     texts = {i: " ".join(common[:i % 50] + [f"u{i}"] + common[i % 50 :]) for i in range(40)}
     df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
