@@ -32,6 +32,8 @@ CHECKPOINT_IDS = 512
 REMEMBERED_WORDS = 1 << 21
 #: Texts encoded together; more of them look up each common word less often.
 ENCODED_BYTES = 4 << 20
+#: Words, distinct in their block of texts, that are counted before their ids are looked up.
+COUNTED_WORDS = 1 << 20
 
 
 # Marks that never belong to one token with a letter; the others occur in
@@ -84,8 +86,8 @@ class WordTokenizer:
         found = [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.concatenate([np.zeros(0, np.uint32), *found]), np.array([len(x) for x in found], dtype=np.int64)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts in a row, and how many each text has."""
+    def words(self, texts: pa.Array) -> tuple[Block, np.ndarray, np.ndarray]:
+        """The texts as a block, and start and end of each of its words."""
         block = Block(texts)
         if b"<|" not in block.bytes.tobytes():  # else it may name a special token, where case counts
             block.bytes = LOWER[block.bytes]
@@ -94,27 +96,63 @@ class WordTokenizer:
         begins[start], ends[end] = True, True
         cut = letter_edges(block.bytes, _MARKS)
         begins[cut], ends[cut] = True, True
-        start, end = np.flatnonzero(begins), np.flatnonzero(ends)
-        owner = np.searchsorted(block.offsets, start, side="right") - 1
+        return block, np.flatnonzero(begins), np.flatnonzero(ends)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts in a row, and how many each text has."""
+        block, start, end = self.words(texts)
+        owner = np.repeat(np.arange(block.n), np.diff(np.searchsorted(start, block.offsets)))
         ids, size = self.look_up(block, start, end)
         return ids, np.bincount(owner, weights=size, minlength=block.n).astype(np.int64)
 
     def look_up(self, block: Block, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of some words of a block in a row, and how many each word has."""
         which, words = block.distinct(start, end)
+        size, ids = self.ids_of(words)
+        first = (np.cumsum(size) - size)[which]
+        size = size[which]
+        ends = np.cumsum(size)
+        return ids[np.repeat(first - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)], size
+
+    def ids_of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each of some distinct words has, and all their ids in a row."""
         if len(self.known) + len(words) > REMEMBERED_WORDS:
             self._forget()
-        words = words.to_pylist()
+        words = words.to_numpy(zero_copy_only=False).tolist()  # several times as fast as to_pylist()
         at = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
         if len(unknown := np.flatnonzero(at < 0)):
             new = [words[i] for i in unknown.tolist()]
             self._learn(new)
             at[unknown] = np.fromiter(map(self.known.__getitem__, new), np.int64, len(new))
-        at = at[which]
         size = self.size[at]
         ends = np.cumsum(size)
-        ids = self.ids[np.repeat(self.start[at] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
-        return ids, size
+        return size, self.ids[np.repeat(self.start[at] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
+
+    def count(self, blocks: Iterator[pa.Array]) -> np.ndarray:
+        """How often each id occurs in all texts.  Words are counted first, so that the
+        ids of a common one are looked up once for many texts."""
+        total = np.zeros(len(self.ends_word), dtype=np.int64)
+        found: list[pa.Array] = []
+        counts: list[np.ndarray] = []
+
+        def add() -> None:
+            both = pa.concat_arrays(found).dictionary_encode()
+            n = np.bincount(both.indices.to_numpy(), weights=np.concatenate(counts), minlength=len(both.dictionary))
+            size, ids = self.ids_of(both.dictionary)
+            total[:] += np.bincount(ids, weights=np.repeat(n, size), minlength=len(total)).astype(np.int64)
+            found.clear()
+            counts.clear()
+
+        for texts in blocks:
+            block, start, end = self.words(texts)
+            which, words = block.distinct(start, end)
+            found.append(words)
+            counts.append(np.bincount(which, minlength=len(words)))
+            if sum(map(len, found)) > COUNTED_WORDS:
+                add()
+        if found:
+            add()
+        return total
 
 
 @functools.lru_cache(maxsize=2)
@@ -130,11 +168,17 @@ def _encoded(rows: pa.RecordBatch, definition: str, end_id: int) -> tuple[np.nda
 
 def _count(definition: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, dtype=np.int64)
-        for rows in text_blocks(batches, "text", ENCODED_BYTES):
-            now = np.bincount(_encoded(rows, definition, end_id)[0], minlength=len(total))
-            now[: len(total)] += total
-            total = now
+        documents = 0
+
+        def texts() -> Iterator[pa.Array]:
+            nonlocal documents
+            for rows in text_blocks(batches, "text", ENCODED_BYTES):
+                documents += rows.num_rows
+                yield rows.column("text")
+
+        total = _tokenizer(definition).count(texts())
+        total = np.pad(total, (0, max(0, end_id + 1 - len(total))))
+        total[end_id] += documents
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "n"])
     return run
