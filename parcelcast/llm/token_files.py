@@ -31,9 +31,9 @@ CHECKPOINT_IDS = 512
 #: Distinct words whose ids a task remembers before it starts afresh.
 REMEMBERED_WORDS = 1 << 21
 #: Texts encoded together; more of them look up each common word less often.
-ENCODED_BYTES = 4 << 20
+ENCODED_BYTES = 2 << 20
 #: Words, distinct in their block of texts, that are counted before their ids are looked up.
-COUNTED_WORDS = 1 << 20
+COUNTED_WORDS = 1 << 19
 
 
 # Marks that never belong to one token with a letter; the others occur in
