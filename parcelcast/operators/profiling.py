@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from parcelcast.functions.timeparse import utc_text
-from parcelcast.operators.quantiles import exact_quantiles, materialize
+from parcelcast.operators.quantiles import exact_quantiles
+from parcelcast.operators.stages import materialize
 from parcelcast.operators.totals import running_totals
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)

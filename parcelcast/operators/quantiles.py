@@ -2,46 +2,26 @@
 
 Spark's exact `percentile` keeps every distinct value of a group in one
 task's memory, which breaks on near-unique columns (ids, labels, delays) in
-a large or hot group.  This operator instead finds, for every needed rank,
-a value window that is known to contain it:
+a large or hot group.  This operator counts how often each value occurs, so
+that frequent values collapse before any shuffle, and deals the counts by
+range over all tasks.  The parts' sums tell which part holds a needed rank,
+and only such parts are sorted.
 
-1. one aggregation gives n, min and max per group;
-2. while a window holds more than `max_window` rows, an approximate
-   quantile grid over the window's rows (one fixed-size sketch per distinct
-   window) cuts it into cells; one pass counts the values of each cell
-   exactly, with the cell's smallest and largest value, and each target
-   moves to the cell holding its rank, so windows shrink by about the grid
-   size per pass and stay exact;
-3. a window holding a single value answers its targets directly; the rows
-   of every other window are sorted in their own task and the exact rank is
-   picked.
-
-Step 2 never runs when every group is at most `max_window` rows, and no
-pass reads a value more than once per distinct window containing it.  The
-result at position q*(n-1) (0-based) interpolates linearly between the two
+The result at position q*(n-1) (0-based) interpolates linearly between the two
 neighbouring order statistics, as pandas and numpy do.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from parcelcast.sources.zones import new_run_dir, shared_root
-
-_GRID = 64  # quantile grid points per refinement pass
-
-
-def materialize(df: DataFrame, label: str = "table") -> DataFrame:
-    """Write a table to a fresh folder under the shared checkpoint folder and
-    read it back: later passes scan Parquet instead of recomputing `df`."""
-    path = os.path.join(new_run_dir(df.sparkSession, "materialized"), label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+from parcelcast.operators.stages import materialize
+from parcelcast.operators.totals import sorted_parts
+from parcelcast.sources.zones import shared_root
 
 
 def exact_quantiles(
@@ -51,7 +31,6 @@ def exact_quantiles(
     keys: Sequence[str] = (),
     names: Sequence[str] | None = None,
     max_window: int = 1_000_000,
-    accuracy: int = 10_000,
     aggregates: dict[str, Callable[[Column], Column]] | None = None,
     materialize_input: bool = True,
 ) -> DataFrame:
@@ -61,7 +40,8 @@ def exact_quantiles(
 
     The values are written once (unless materialize_input is False, for an
     input that is already a plain scan), so the passes below do not
-    recompute the input's plan.  Groups without any value are absent.
+    recompute the input's plan.  A task sorts about `max_window` distinct
+    values at most.  Groups without any value are absent.
     """
     names = list(names or [f"p{int(round(q * 100)):02d}" for q in probs])
     keys = list(keys)
@@ -79,80 +59,32 @@ def exact_quantiles(
 
     stats = base.groupBy("_k").agg(
         *[F.first(k).alias(k) for k in keys],
-        F.count(F.lit(1)).alias("_n"), F.min("_x").alias("_lo"), F.max("_x").alias("_hi"),
+        F.count(F.lit(1)).alias("_n"),
         *[fn(F.col("_x")).alias(name) for name, fn in aggregates.items()],
     )
     base = base.select("_k", "_x")
     shared_root(df.sparkSession)  # makes sure a checkpoint folder is set
     # One row per group: small, and reused by every step below.
     stats = stats.checkpoint(eager=True)
-    # One target per (group, needed order statistic).
     q_arr = F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(q)).alias("q")) for i, q in enumerate(probs)])
+    # One target per (group, needed order statistic).
     targets = (
-        stats.select(*keys_j, "_n", "_lo", "_hi", F.explode(q_arr).alias("_qs"))
-        .select(*keys_j, "_n", "_lo", "_hi", "_qs.qi", "_qs.q")
-        .withColumn("_pos", F.col("q") * (F.col("_n") - 1))
-        .select(*keys_j, "_n", "_lo", "_hi", F.explode(F.array_distinct(F.array(
-            F.floor("_pos").cast("long"), F.ceil("_pos").cast("long")))).alias("_r"))
-        .dropDuplicates([*keys_j, "_r"])
-        .withColumn("_below", F.lit(0).cast("long"))
-        .withColumn("_inwin", F.col("_n"))
-    )
-    # The target table is small; checkpointing it each round keeps the plan
-    # from growing with the number of rounds.
-    targets = targets.checkpoint(eager=True)
-    tid = [*keys_j, "_r"]  # a target is identified by its group and rank
-
-    win = [*keys_j, "_lo", "_hi"]
-    while True:
-        big = targets.where((F.col("_inwin") > max_window) & (F.col("_lo") < F.col("_hi")))
-        if big.isEmpty():
-            break
-        # One sketch per distinct window: targets of a group that share a
-        # window share its rows, so no value is read once per target.
-        windows = big.select(*win).distinct()
-        rows = base.join(windows, keys_j).where(
-            (F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))
-        )
-        grid = [j / _GRID for j in range(_GRID + 1)]
-        sketch = rows.groupBy(*win).agg(F.percentile_approx("_x", grid, accuracy).alias("_b"))
-        # Exact counts per sketch cell, with the cell's smallest and largest value.
-        # Boundaries are values of the window and each has a cell of its own, apart
-        # from the values between it and the next: a frequent value is thus isolated
-        # in one pass, and every pass makes the windows smaller.
-        cells = (
-            rows.join(sketch, win)
-            .withColumn("_c", F.size(F.filter("_b", lambda v: v <= F.col("_x"))) + F.size(F.filter("_b", lambda v: v < F.col("_x"))))
-            .groupBy(*win, "_c")
-            .agg(F.count(F.lit(1)).alias("_cnt"), F.min("_x").alias("_cmin"), F.max("_x").alias("_cmax"))
-        )
-        # The window runs over at most two cell rows per grid point per window.
-        before = Window.partitionBy(*win).orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
-        cells = cells.withColumn("_cum", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-        local = F.col("_r") - F.col("_below")
-        moved = big.join(cells, win).where((F.col("_cum") <= local) & (local < F.col("_cum") + F.col("_cnt"))).select(
-            *keys_j, "_n", "_r",
-            F.col("_cmin").alias("_lo"),
-            F.col("_cmax").alias("_hi"),
-            (F.col("_below") + F.col("_cum")).alias("_below"),
-            F.col("_cnt").alias("_inwin"),
-        )
-        kept = targets.join(moved.select(*tid), tid, "left_anti")
-        targets = kept.select(*moved.columns).unionByName(moved).checkpoint(eager=True)
-
-    # A window holding a single value answers its targets directly; the
-    # others rank each distinct window's rows once and pick the targets'
-    # ranks with an equi-join.
-    single = targets.where(F.col("_lo") == F.col("_hi")).select(*keys_j, "_r", F.col("_lo").alias("_v"))
-    ranged = targets.where(F.col("_lo") < F.col("_hi"))
-    windows = ranged.select(*win).distinct()
-    rows = base.join(windows, keys_j).where(
-        (F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))
+        stats.select(*keys_j, "_n", F.explode(q_arr).alias("_qs"))
+        .withColumn("_pos", F.col("_qs.q") * (F.col("_n") - 1))
+        .select(*keys_j, F.explode(F.array(F.floor("_pos").cast("long"), F.ceil("_pos").cast("long"))).alias("_r"))
+        .distinct()
     )
-    ranked = rows.withColumn("_rn", F.row_number().over(Window.partitionBy(*win).orderBy("_x")))
-    wanted = ranged.select(*win, "_r", (F.col("_r") - F.col("_below") + 1).alias("_rn"))
-    picked = ranked.join(wanted, [*win, "_rn"]).select(*keys_j, "_r", F.col("_x").alias("_v"))
-    picked = picked.unionByName(single)
+    counts = materialize(base.groupBy("_k", "_x").agg(F.count(F.lit(1)).alias("_times")), "value_counts")
+    tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-counts.count() // max_window))
+    parts, starts = sorted_parts(counts, keys_j, "_x", "_times", tasks)
+    place = [*keys_j, "_part"]
+    # A few rows per group: where each target lies, as a rank in its part.
+    wanted = targets.join(starts, keys_j).where((F.col("_start") <= F.col("_r")) & (F.col("_r") < F.col("_start") + F.col("_sum")))
+    wanted = wanted.select(*place, "_r", (F.col("_r") - F.col("_start")).alias("_rank")).checkpoint(eager=True)
+    inside = Window.partitionBy(*place).orderBy("_x")
+    ranked = parts.join(F.broadcast(wanted.select(*place).distinct()), place).withColumn("_upto", F.sum("_times").over(inside))
+    picked = ranked.join(F.broadcast(wanted), place).where(
+        (F.col("_upto") - F.col("_times") <= F.col("_rank")) & (F.col("_rank") < F.col("_upto"))).select(*keys_j, "_r", F.col("_x").alias("_v"))
     # Interpolate each quantile between its two neighbouring order statistics.
     per_q = stats.select(*keys_j, "_n", F.explode(q_arr).alias("_qs")).select(
         *keys_j, "_n", "_qs.qi", (F.col("_qs.q") * (F.col("_n") - 1)).alias("_pos")

@@ -48,3 +48,17 @@ def test_frequent_value_with_close_neighbours_is_isolated(spark):
     out = exact_quantiles(df, "x", probs, max_window=500)
     row = out.first()
     assert np.allclose([row[1], row[2], row[3]], np.quantile(values, probs), rtol=0, atol=1e-12)
+
+
+def test_more_values_than_a_task_sorts_need_no_more_passes(spark):
+    df = spark.createDataFrame([(float(i * i),) for i in range(3000)], "x double")
+    jobs = []
+    for max_window in (1_000_000, 20):
+        group = f"quantiles-{max_window}"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            assert exact_quantiles(df, "x", [0.5], max_window=max_window).first().p50 == (1499**2 + 1500**2) / 2
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    assert jobs[1] <= jobs[0] + 2
