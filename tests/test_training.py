@@ -135,3 +135,9 @@ def test_forest_predicts_the_mean_of_its_trees(spark):
     for row in rows:
         mean = np.mean([t.predict(row["features"]) for t in forest.trees])
         assert abs(forest.predict(row["features"]) - mean) < 1e-9
+
+
+def test_a_row_gets_its_label_once_before_incomplete_rows_are_dropped(spark, sf_small):
+    matrix = tr.model_input_matrix(labeled_events(spark, sf_small))
+    plan = matrix._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("md5(") == 1
