@@ -141,3 +141,14 @@ def test_a_row_gets_its_label_once_before_incomplete_rows_are_dropped(spark, sf_
     matrix = tr.model_input_matrix(labeled_events(spark, sf_small))
     plan = matrix._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("md5(") == 1
+
+
+def test_one_candidate_needs_no_other(spark, sf_small, scratch, monkeypatch):
+    from parcelcast.plans import model_jobs
+
+    os.symlink(os.path.join(sf_small, "shipment_events.parquet"), os.path.join(scratch, "shipment_events.parquet"))
+    fitted, fit = [], tr.fit_candidate
+    monkeypatch.setattr(tr, "fit_candidate", lambda train, name, p: fitted.append(name) or fit(train, name, p))
+    assert model_jobs.fit_linear_model(spark, scratch).count() == 1 + len(MODEL_FEATURES)
+    assert model_jobs.fit_tree_model(spark, scratch).first().max_depth <= ModelParams().tree_max_depth
+    assert fitted == ["linear_regression", "decision_tree"]
