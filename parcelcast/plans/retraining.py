@@ -17,6 +17,7 @@ from parcelcast.operators.followup import next_event
 from parcelcast.operators.labels import build_labeled_dataset
 from parcelcast.operators.least_squares import LinearFit, grouped_moments
 from parcelcast.operators.scoring import request_features, validate_requests
+from parcelcast.operators.stages import computed_once
 from parcelcast.operators.training import model_input_matrix
 from parcelcast.plans.inputs import labeled_events, raw_events, score_requests
 from parcelcast.sources.zones import new_run_dir
@@ -87,7 +88,7 @@ def check_past_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     models = load_weekly_models(spark, os.path.join(folder, "models"))
     requests = validate_requests(score_requests(spark, data_dir)).where(F.col("reject_reason").isNull())
     rows = requests.select("request_id", "order_id", "received_at", *[c.alias(n) for n, c in request_features(requests).items()])
-    shipped = labeled_events(spark, data_dir).where(F.col(TARGET).isNotNull())
+    shipped = computed_once(labeled_events(spark, data_dir).select("order_id", "event_ts", "event_id", TARGET)).where(F.col(TARGET).isNotNull())
     followed = next_event(rows, shipped, "order_id", "received_at", "event_ts", "event_id", F.col(TARGET))
     return predict_in_service(followed, models).select(
         "request_id", "model_week", "predicted", F.col("next.id").alias("event_id"), F.col("next.value").alias("actual"),
