@@ -22,7 +22,7 @@ def _error(values):
 def test_every_split_lowers_the_error_most(rows):
     table, df = rows
     nodes = forest.grow(df, "abc", "y", n_trees=1, max_depth=3, max_bins=64).set_index("id")
-    cuts = forest.bin_thresholds(df, "abc", 64)
+    cuts = forest.bin_thresholds(df, "abc", 64, len(table))
     assert [len(c) for c in cuts] == [39, 63, 1]
 
     def follow(i, held):
@@ -58,3 +58,9 @@ def test_a_constant_label_gives_one_leaf(spark):
     df = spark.createDataFrame([(float(i), 0.1) for i in range(50)], "a double, y double")
     nodes = forest.grow(df, ["a"], "y", n_trees=2, max_depth=3, max_bins=16, seed=1)
     assert list(nodes.id) == [0, 0] and np.allclose(nodes.prediction, 0.1)
+
+
+def test_rare_values_after_a_frequent_one_have_bins_of_their_own():
+    values = np.arange(100.0)
+    counts = np.where(values == 50, 10_000, 1)
+    assert list(forest._cuts(values, counts, 40)[-39:]) == [v + 0.5 for v in range(49, 88)]
