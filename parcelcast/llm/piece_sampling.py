@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelcast.llm.wordblocks import PUNCTUATION, Block, HashSet, cuts, letter_edges, mix, struct
+from parcelcast.llm.wordblocks import PUNCTUATION, Block, HashSet, cuts, letter_edges, mix, stable_order, struct
 
 _SPACE = "▁"
 #: Log probability of a byte piece.
@@ -31,6 +31,19 @@ BYTE_COST = -12.0
 SAMPLING_BYTES = 1 << 19
 
 
+def _pairs(block: Block) -> np.ndarray:
+    """Each byte of a block but the last, together with the next one."""
+    return (block.bytes[:-1].astype(np.uint32) << np.uint32(8)) | block.bytes[1:]
+
+
+def _outline(pairs: np.ndarray, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+    """20-bit hashes of the first two and last two bytes and the length of spans of two bytes or more.
+
+    They rule out most spans that are no piece, before these are hashed whole."""
+    ends = pairs[start] * np.uint32(0x9E3779B1) + pairs[start + length - 2] * np.uint32(0x85EBCA77)
+    return (ends + np.asarray(length, dtype=np.uint32) * np.uint32(0xC2B2AE3D)) >> np.uint32(12)
+
+
 @dataclass
 class Pieces:
     """The vocabulary by hash.  In `text` a piece's bytes have real spaces."""
@@ -39,6 +52,7 @@ class Pieces:
     ids: np.ndarray  # in the order of the set
     cost: np.ndarray  # log probability, by id
     lengths: list[int]
+    outlines: np.ndarray  # which outlines some piece has
     bytes: np.ndarray  # id of each byte's piece
     text: pa.Array  # by id
     marks: np.ndarray  # punctuation that no piece has next to an ASCII letter
@@ -66,8 +80,12 @@ class Pieces:
         block = Block(pa.array([text[i].decode() for i in usable]))
         hashes = block.hashes(block.offsets[:-1], block.offsets[1:])
         order = np.argsort(hashes)
+        start, length = block.offsets[:-1], np.diff(block.offsets)
+        long = length > 1
+        outlines = np.zeros(1 << 20, dtype=bool)
+        outlines[_outline(_pairs(block), start[long], length[long])] = True
         apart = all(len(letter_edges(np.frombuffer(text[i], np.uint8), PUNCTUATION)) == 0 for i in usable)
-        return cls(HashSet(hashes), np.array(usable)[order], cost, sorted({len(text[i]) for i in usable}), single, pa.array(text, pa.binary()), PUNCTUATION & apart)
+        return cls(HashSet(hashes), np.array(usable)[order], cost, sorted({len(text[i]) for i in usable}), outlines, single, pa.array(text, pa.binary()), PUNCTUATION & apart)
 
 
 @functools.lru_cache(maxsize=2)
@@ -88,9 +106,11 @@ def _edges(block: Block, start: np.ndarray, end: np.ndarray, pieces: Pieces) ->
     head = (data & 0xC0) != 0x80
     width = np.select([data < 0x80, data < 0xE0, data < 0xF0], [1, 2, 3], 4)
     known = np.zeros(len(at), dtype=bool)
-    found = []
+    found, pairs = [], _pairs(block)
     for length in pieces.lengths:
         some = np.flatnonzero(head & (room >= length))
+        if length > 1:
+            some = some[pieces.outlines[_outline(pairs, at[some], length)]]
         good, place = pieces.hashes.find(block.hashes(at[some], at[some] + length))
         some, ids = some[good], pieces.ids[place]
         known[some[width[some] == length]] = True
@@ -106,7 +126,7 @@ def _filter_forward(source: np.ndarray, to: np.ndarray, cost: np.ndarray, depth:
     depth: places of the edges' ends in their words."""
     total = np.zeros(n)
     share = np.zeros(len(to))
-    by_depth = np.argsort(depth, kind="stable")
+    by_depth = stable_order(depth)
     for rows in np.split(by_depth, np.flatnonzero(np.diff(depth[by_depth])) + 1):
         first = np.flatnonzero(np.concatenate([[True], to[rows][1:] != to[rows][:-1]])) if len(rows) else rows
         paths = total[source[rows]] + cost[rows]
@@ -135,12 +155,12 @@ def sample_pieces(texts: pa.Array, keys: np.ndarray, pieces: Pieces) -> tuple[np
     last[which[::-1]] = end[::-1]
 
     source, to, ids = _edges(block, first, last, pieces)
-    order = np.argsort(to, kind="stable")
+    order = stable_order(to)
     source, to, ids = source[order], to[order], ids[order]
     size = last - first
     base = np.cumsum(size + 1) - size - 1
     byte = np.isin(ids, pieces.bytes)
-    word = np.searchsorted(base, to, side="right") - 1
+    word = np.repeat(np.arange(len(size)), size + 1)[to]
     share = _filter_forward(source, to, np.where(byte, BYTE_COST, pieces.cost[ids]), to - base[word], int((size + 1).sum()))
     # An edge is drawn if the shares up to it are the first to pass a random number.
     running = np.cumsum(share)

@@ -186,18 +186,42 @@ class HashSet:
 
     def __init__(self, values: np.ndarray):
         self.values = np.unique(values)
-        self.table = np.zeros(1 << 20, dtype=bool)
-        self.table[self.values >> np.uint64(44)] = True
+        bucket = (self.values >> np.uint64(44)).astype(np.int64)
+        counts = np.bincount(bucket, minlength=1 << 20)
+        self.table = counts > 0
+        # Where each bucket's values begin, and how many the fullest one has.
+        self.first = (np.cumsum(counts) - counts).astype(np.int32)
+        self.fullest = int(counts.max())
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of the hashes that are in the set, and their places in it."""
-        at = np.flatnonzero(self.table[hashes >> np.uint64(44)])
-        place = np.searchsorted(self.values, hashes[at])
-        place[place == len(self.values)] = 0
-        good = self.values[place] == hashes[at] if len(self.values) else np.zeros(0, dtype=bool)
+        bucket = hashes >> np.uint64(44)
+        at = np.flatnonzero(self.table[bucket])
+        if not len(at):
+            return at, at
+        wanted = hashes[at]
+        if self.fullest > 8:
+            place = np.minimum(np.searchsorted(self.values, wanted), len(self.values) - 1)
+        else:
+            place, last = self.first[bucket[at]].astype(np.int64), len(self.values) - 1
+            late = np.flatnonzero(self.values[place] < wanted)
+            while len(late := late[place[late] < last]):
+                place[late] += 1
+                late = late[self.values[place[late]] < wanted[late]]
+        good = self.values[place] == wanted
         return at[good], place[good]
 
 
+def stable_order(numbers: np.ndarray) -> np.ndarray:
+    """The order that sorts whole numbers from 0 to 2 ** 32 - 1, equal ones as they stand.
+
+    NumPy sorts 16-bit numbers by counting, so two such passes beat one comparing sort."""
+    order = np.argsort(numbers.astype(np.uint16), kind="stable")
+    if len(numbers) and numbers.max() >= 1 << 16:
+        order = order[np.argsort((numbers[order] >> 16).astype(np.uint16), kind="stable")]
+    return order
+
+
 def cuts(texts: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
     """(start, length) of consecutive slices whose texts sum to at most `limit`
     bytes, or that hold one text."""

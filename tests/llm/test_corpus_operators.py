@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from parcelcast.llm import benchmark_overlap, curve_shards, license_scan, line_quality, ngram_join, page_text, personal_data, piece_sampling, quality_model, token_files
 from parcelcast.llm.components import component_roots
 from parcelcast.llm.queries import tokenizer_file
-from parcelcast.llm.wordblocks import mix
+from parcelcast.llm.wordblocks import Block, HashSet, mix, stable_order
 from tests.llm import plain
 
 
@@ -146,6 +146,38 @@ def test_segmentations_follow_their_exact_distribution(word):
         assert abs(drawn[path] / n - share) < 5 * (share * (1 - share) / n) ** 0.5 + 1e-3
 
 
+def test_few_spans_are_hashed_to_find_pieces(texts, monkeypatch):
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        pieces = piece_sampling.Pieces.load(f.read(), 0.5)
+    some = pa.array([t for t in texts.values() if t][:50])
+    hashed, hashes = [], Block.hashes
+    monkeypatch.setattr(Block, "hashes", lambda self, start, end: hashed.append(len(start)) or hashes(self, start, end))
+    ids, size = piece_sampling.sample_pieces(some, mix(np.arange(len(some))), pieces)
+    assert piece_sampling.join_pieces(ids, size, pieces).equals(some)
+    few = sum(hashed)
+    monkeypatch.setattr(pieces, "outlines", np.ones_like(pieces.outlines))
+    hashed.clear()
+    again, _ = piece_sampling.sample_pieces(some, mix(np.arange(len(some))), pieces)
+    assert np.array_equal(ids, again) and few < 0.5 * sum(hashed)
+
+
+@pytest.mark.parametrize("crowded", [1, 5, 40])
+def test_hash_sets_find_all_their_values_and_no_others(crowded):
+    draw = np.random.default_rng(3)
+    buckets = np.append(draw.integers(0, 1 << 20, 300, np.uint64), np.uint64((1 << 20) - 1))
+    values = np.unique((np.repeat(buckets, crowded) << np.uint64(44)) + draw.integers(0, 1 << 44, 301 * crowded, np.uint64))
+    asked = np.concatenate([values, values + np.uint64(1), values - np.uint64(1), np.array([0, 2**64 - 1], np.uint64)])
+    at, place = HashSet(values[::-1]).find(asked)
+    assert at.tolist() == np.flatnonzero(np.isin(asked, values)).tolist() and np.array_equal(values[place], asked[at])
+    assert [len(x) for x in HashSet(values[:0]).find(asked)] == [0, 0]
+
+
+@pytest.mark.parametrize("limit", [50, 70_000, 2**32])
+def test_stable_order_sorts_as_numpy_does(limit):
+    numbers = np.random.default_rng(4).integers(0, limit, 5000)
+    assert np.array_equal(stable_order(numbers), np.argsort(numbers, kind="stable"))
+
+
 def test_token_files_round_trip(spark, docs, texts, scratch):
     file, folder = tokenizer_file("word_bpe_49k.json"), os.path.join(scratch, "tokens")
     token_files.write_tokens(docs, folder, file, 2)
