@@ -64,3 +64,33 @@ def test_rare_values_after_a_frequent_one_have_bins_of_their_own():
     values = np.arange(100.0)
     counts = np.where(values == 50, 10_000, 1)
     assert list(forest._cuts(values, counts, 40)[-39:]) == [v + 0.5 for v in range(49, 88)]
+
+
+def test_rows_are_sorted_by_label_and_keep_their_draws(rows):
+    table, df = rows
+    cuts = forest.bin_thresholds(df, "abc", 64, len(table))
+    columns = forest._Columns([len(c) + 1 for c in cuts])
+    held = forest._binned(df, "abc", "y", cuts, 1000.0, columns, parts=1, groups=2).toPandas()
+    first, second = (forest._Part([block], columns) for _, block in held.groupby("trees"))
+    assert np.array_equal(first.labels, np.sort(table.y - 1000)) and np.array_equal(first.labels, second.labels)
+    assert np.array_equal(np.sort(first.place), np.arange(len(table)))
+
+
+def test_rows_reach_the_node_that_the_splits_lead_to(rows):
+    table, df = rows
+    draw = np.random.default_rng(3)
+    cuts = forest.bin_thresholds(df, "abc", 64, len(table))
+    columns = forest._Columns([len(c) + 1 for c in cuts])
+    held = forest._binned(df, "abc", "y", cuts, 0.0, columns, parts=1, groups=1).toPandas()
+    feature = draw.integers(0, 3, (1, 2**7 - 1))
+    cut = np.array([[draw.integers(0, len(cuts[f])) for f in feature[0]]], np.uint16)
+    reached = np.concatenate([node for _, node, _, _ in forest._Part([held], columns).followed(0, None, forest._copies(), feature[0], cut[0], 7)])
+    expected = []
+    for row in table.sort_values("y").itertuples():
+        node = 0
+        for level in range(7):
+            at = 2**level - 1 + node
+            f = feature[0, at]
+            node = 2 * node + (getattr(row, "abc"[f]) > cuts[f][cut[0, at]])
+        expected.append(node)
+    assert list(reached) == expected
