@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,11 +43,15 @@ class _Descent:
     def sums(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """Smooth cost, cost, lower bound, slopes and both curvatures of some rows."""
         gap = y - x @ self.at
-        below = np.exp(-np.logaddexp(0, gap / self.width))
+        # One exponential, of a number below zero, serves most terms.
+        size = np.abs(gap) / self.width
+        small = np.exp(-size)
+        below = np.where(gap < 0, 1.0, small) / (1 + small)
         price = self.q - below
-        far = np.maximum(np.abs(gap), 1e-6 * self.width)
-        curves = [(x * c[:, None]).T @ x for c in (below * (1 - below) / self.width, np.tanh(far / (2 * self.width)) / (2 * far))]
-        smooth = self.q * gap + self.width * np.logaddexp(0, -gap / self.width)
+        far = np.maximum(size, 1e-6)
+        above = np.tanh(far / 2) / (2 * far * self.width)
+        curves = [(x * c[:, None]).T @ x for c in (small / (1 + small) ** 2 / self.width, above)]
+        smooth = self.q * gap + np.maximum(-gap, 0) + self.width * np.log1p(small)
         cost = np.maximum(self.q * gap, (self.q - 1) * gap)
         return np.concatenate([[smooth.sum(), cost.sum(), price @ gap], price @ x, *[c.ravel() for c in curves]])
 
@@ -78,8 +83,8 @@ def fit_quantiles(rows: DataFrame, quantiles: Sequence[float], features: Sequenc
     """One linear function per quantile, with a total cost at most 1% above the least.
 
     Repeated rows count as often as they occur.  No value may be NULL or NaN.  Without rows
-    the result is None.  The rows are read about twenty times, so they should be stored; each
-    pass sends a fixed number of sums to the driver.
+    the result is None.  The rows are read a few times and then kept on disk in blocks for
+    about twenty passes; each pass sends a fixed number of sums to the driver.
     """
     moments = grouped_moments(rows.withColumn("_all", F.lit(1)), "_all", features, label).get(1)
     if moments is None:
@@ -95,24 +100,34 @@ def fit_quantiles(rows: DataFrame, quantiles: Sequence[float], features: Sequenc
     shift = np.eye(len(start))[0] * 2 * error
     descents = [_Descent(q, start + shift * np.sign(q - 0.5), error) for q in quantiles]
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            block = np.column_stack([np.ones(len(values)), (values[:, :-1] - means) / scale, values[:, -1] - fit.mean_label])
+            yield pa.RecordBatch.from_arrays([pa.array([block.tobytes()], pa.binary())], ["block"])
+
     def one_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0.0
         for batch in batches:
-            values = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
-            x = np.column_stack([np.ones(len(values)), (values[:, :-1] - means) / scale])
-            total = total + np.concatenate([d.sums(x, values[:, -1] - fit.mean_label) for d in descents])
+            for block in batch.column(0):
+                values = np.frombuffer(block.as_buffer()).reshape(-1, len(start) + 1)
+                total = total + np.concatenate([d.sums(values[:, :-1], values[:, -1]) for d in descents])
         if isinstance(total, np.ndarray):
             yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(total)], ["place", "value"])
 
-    narrow = rows.select(*features, label)
-    for _ in range(MAX_PASSES):
-        sums = narrow.mapInArrow(one_pass, "place int, value double").groupBy("place").agg(F.sum("value").alias("value"))
-        found = np.array([r["value"] for r in sorted(sums.collect())])
-        for descent, own in zip(descents, np.split(found, len(descents))):
-            if not descent.done:
-                descent.move(own)
-        if all(d.done for d in descents):
-            return [LinearFit(tuple(features), fit.mean_label + float(d.at[0]), fit.means, tuple((d.at[1:] / scale).tolist())) for d in descents]
+    # Every pass reads whole blocks of rows: turning single rows into arrays costs more than the sums.
+    blocks = rows.select(*features, label).mapInArrow(pack, "block binary").persist(StorageLevel.DISK_ONLY)
+    try:
+        for _ in range(MAX_PASSES):
+            sums = blocks.mapInArrow(one_pass, "place int, value double").groupBy("place").agg(F.sum("value").alias("value"))
+            found = np.array([r["value"] for r in sorted(sums.collect())])
+            for descent, own in zip(descents, np.split(found, len(descents))):
+                if not descent.done:
+                    descent.move(own)
+            if all(d.done for d in descents):
+                return [LinearFit(tuple(features), fit.mean_label + float(d.at[0]), fit.means, tuple((d.at[1:] / scale).tolist())) for d in descents]
+    finally:
+        blocks.unpersist()
     raise RuntimeError(f"no quantile function within {TOLERANCE:.1%} of the least cost after {MAX_PASSES} passes")
 
 

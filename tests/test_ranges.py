@@ -46,3 +46,16 @@ def test_no_rows_and_equal_labels(spark, sf_small):
     assert fit_quantiles(rows.where("a > 9"), (0.05, 0.95), ("a",), "y") is None
     assert [f.mean_label for f in fit_quantiles(rows, (0.05, 0.95), ("a",), "y")] == [5.0, 5.0]
     assert predict_range(score_requests(spark, sf_small), None).where("earliest_days IS NOT NULL").count() == 0
+
+
+def test_the_input_is_read_a_few_times_however_many_passes_a_fit_takes(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(500).selectExpr("cast(id % 17 AS double) AS a", "id % 17 * 3 + pow(id % 29, 2) AS y").mapInArrow(counted, "a double, y double")
+    assert len(fit_quantiles(rows, (0.05, 0.95), ("a",), "y")) == 2
+    assert 500 <= read.value <= 5 * 500
